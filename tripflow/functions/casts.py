@@ -45,10 +45,10 @@ def epoch_millis_to_timestamp(c: Column | str) -> Column:
     """Epoch milliseconds (possibly fractional, possibly text) to TIMESTAMP.
 
     The value goes through a decimal so that fractional milliseconds are
-    truncated instead of failing a BIGINT cast.
+    truncated (toward zero) instead of failing a BIGINT cast.
     """
-    as_dec = col_(c).cast("string").try_cast("decimal(38,6)")
-    return F.timestamp_millis(F.floor(as_dec).try_cast("bigint"))
+    as_dec = F.trim(col_(c).cast("string")).try_cast("decimal(38,6)")
+    return F.timestamp_millis(as_dec.try_cast("bigint"))
 
 
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
