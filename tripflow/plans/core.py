@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.expressions import rename_service_zone
 from tripflow.operators.relational import bounded_broadcast, union_tagged
-from tripflow.plans.staging import stage_cab_trips, stage_fhv_trips
+from tripflow.plans.staging import (
+    STG_FHV_TRIPS_SQL,
+    STG_GREEN_TRIPS_SQL,
+    STG_YELLOW_TRIPS_SQL,
+    stage_cab_trips,
+    stage_fhv_trips,
+)
 from tripflow.sinks.tables import as_table
 from tripflow.sources.tables import RawTables
 
@@ -147,3 +153,45 @@ def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """For-hire trip table from the raw files, written as table ``dim_fhv_trips``."""
     return as_table(dim_fhv_trips_plan(RawTables(spark, data_dir)), "dim_fhv_trips")
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to test the plans ----
+
+
+DIM_ZONES_SQL = """
+SELECT locationid, borough, zone, replace(service_zone, 'Boro', 'Green') AS service_zone
+FROM zones
+"""
+
+_KNOWN_ZONES_SQL = "SELECT locationid, borough, zone FROM zones WHERE borough <> 'Unknown'"
+
+FACT_TRIPS_SQL = f"""
+WITH g AS ({STG_GREEN_TRIPS_SQL}),
+     y AS ({STG_YELLOW_TRIPS_SQL}),
+     z AS ({_KNOWN_ZONES_SQL}),
+     t AS (SELECT *, 'Green' AS service_type FROM g UNION ALL SELECT *, 'Yellow' AS service_type FROM y)
+SELECT t.tripid, t.vendorid, t.service_type, t.ratecodeid,
+       t.pickup_locationid, pz.borough AS pickup_borough, pz.zone AS pickup_zone,
+       t.dropoff_locationid, dz.borough AS dropoff_borough, dz.zone AS dropoff_zone,
+       t.pickup_datetime, t.dropoff_datetime, t.store_and_fwd_flag, t.passenger_count,
+       t.trip_distance, t.trip_type, t.fare_amount, t.extra, t.mta_tax, t.tip_amount,
+       t.tolls_amount, t.ehail_fee, t.improvement_surcharge, t.total_amount,
+       t.payment_type, t.payment_type_description
+FROM t
+JOIN z AS pz ON t.pickup_locationid = pz.locationid
+JOIN z AS dz ON t.dropoff_locationid = dz.locationid
+"""
+
+DIM_FHV_TRIPS_SQL = f"""
+WITH f AS ({STG_FHV_TRIPS_SQL}),
+     z AS ({_KNOWN_ZONES_SQL})
+SELECT CAST(year(f.pickup_datetime) AS INTEGER) AS year,
+       CAST(month(f.pickup_datetime) AS INTEGER) AS month,
+       f.pickup_datetime, f.dropoff_datetime, f.dispatching_base_num,
+       f.affiliated_base_number, f.sr_flag,
+       f.pickup_locationid, pz.borough AS pickup_borough, pz.zone AS pickup_zone,
+       f.dropoff_locationid, dz.borough AS dropoff_borough, dz.zone AS dropoff_zone
+FROM f
+JOIN z AS pz ON f.pickup_locationid = pz.locationid
+JOIN z AS dz ON f.dropoff_locationid = dz.locationid
+"""

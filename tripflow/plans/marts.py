@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.casts import MONEY, whole_seconds_between
 from tripflow.functions.expressions import growth_percent, month_start, quarter_label
 from tripflow.operators.relational import bounded_broadcast, top_n_per_group
-from tripflow.plans.core import dim_fhv_trips_plan, fact_trips_plan
+from tripflow.plans.core import DIM_FHV_TRIPS_SQL, FACT_TRIPS_SQL, dim_fhv_trips_plan, fact_trips_plan
 from tripflow.sinks.tables import as_table
 from tripflow.sources.tables import RawTables
 
@@ -437,3 +437,171 @@ def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_pair_monthly_flows(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return zone_pair_monthly_flows_of(fact_trips_plan(RawTables(spark, data_dir)), k)
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to test the plans ----
+
+MONTHLY_ZONE_REVENUE_SQL = f"""
+WITH fact AS ({FACT_TRIPS_SQL})
+SELECT pickup_zone AS revenue_zone,
+       CAST(date_trunc('month', pickup_datetime) AS TIMESTAMP) AS revenue_month,
+       service_type,
+       CAST(sum(fare_amount) AS DECIMAL(38,9)) AS revenue_monthly_fare,
+       CAST(sum(extra) AS DECIMAL(38,9)) AS revenue_monthly_extra,
+       CAST(sum(mta_tax) AS DECIMAL(38,9)) AS revenue_monthly_mta_tax,
+       CAST(sum(tip_amount) AS DECIMAL(38,9)) AS revenue_monthly_tip_amount,
+       CAST(sum(tolls_amount) AS DECIMAL(38,9)) AS revenue_monthly_tolls_amount,
+       CAST(sum(ehail_fee) AS DECIMAL(38,9)) AS revenue_monthly_ehail_fee,
+       CAST(sum(improvement_surcharge) AS DECIMAL(38,9)) AS revenue_monthly_improvement_surcharge,
+       CAST(sum(total_amount) AS DECIMAL(38,9)) AS revenue_monthly_total_amount,
+       count(tripid) AS total_monthly_trips,
+       CAST(avg(passenger_count) AS DOUBLE) AS avg_monthly_passenger_count,
+       CAST(avg(trip_distance) AS DOUBLE) AS avg_monthly_trip_distance
+FROM fact
+GROUP BY 1, 2, 3
+"""
+
+_QUARTERS_SQL = f"""
+SELECT service_type,
+       CAST(year(pickup_datetime) AS INTEGER) AS year,
+       CAST(quarter(pickup_datetime) AS INTEGER) AS quarter,
+       CAST(year(pickup_datetime) AS VARCHAR) || '-Q' || CAST(quarter(pickup_datetime) AS VARCHAR) AS year_quarter,
+       CAST(sum(total_amount) AS DECIMAL(38,9)) AS revenue
+FROM ({FACT_TRIPS_SQL}) AS fact
+WHERE pickup_datetime >= TIMESTAMP '2019-01-01 00:00:00'
+GROUP BY 1, 2, 3, 4
+"""
+
+_GROWTH_EXPR = (
+    "CAST(round(100 * (revenue - prev_year_revenue) / nullif(prev_year_revenue, 0), 2) AS DOUBLE)"
+)
+
+QUARTERLY_REVENUE_GROWTH_SQL = f"""
+WITH q AS ({_QUARTERS_SQL}),
+     j AS (
+        SELECT q.*, p.revenue AS prev_year_revenue
+        FROM q LEFT JOIN q AS p
+          ON p.service_type = q.service_type AND p.year = q.year - 1 AND p.quarter = q.quarter)
+SELECT service_type, year, quarter, year_quarter, revenue, prev_year_revenue,
+       {_GROWTH_EXPR} AS yoy_growth_percentage
+FROM j
+"""
+
+QUARTERLY_REVENUE_GROWTH_LITERAL_SQL = f"""
+WITH q AS ({_QUARTERS_SQL}),
+     j AS (SELECT q.*, lag(revenue, 4) OVER (ORDER BY service_type, year_quarter) AS prev_year_revenue FROM q)
+SELECT service_type, year, quarter, year_quarter, revenue, prev_year_revenue,
+       {_GROWTH_EXPR} AS yoy_growth_percentage
+FROM j
+"""
+
+QUARTERLY_GROWTH_RANKING_SQL = f"""
+SELECT service_type, year, quarter, year_quarter, yoy_growth_percentage,
+       CAST(rank() OVER (PARTITION BY service_type, year
+                         ORDER BY yoy_growth_percentage DESC NULLS LAST) AS INTEGER) AS growth_rank
+FROM ({QUARTERLY_REVENUE_GROWTH_SQL}) AS g
+WHERE year = 2020
+"""
+
+_PAID_SQL = f"""
+SELECT *, CAST(year(pickup_datetime) AS INTEGER) AS year, CAST(month(pickup_datetime) AS INTEGER) AS month
+FROM ({FACT_TRIPS_SQL}) AS fact
+WHERE fare_amount > 0 AND trip_distance > 0 AND payment_type_description IN ('Cash', 'Credit card')
+"""
+
+MONTHLY_FARE_PERCENTILES_SQL = f"""
+SELECT service_type, year, month,
+       quantile_cont(CAST(fare_amount AS DOUBLE), 0.97) AS fare_p97,
+       quantile_cont(CAST(fare_amount AS DOUBLE), 0.95) AS fare_p95,
+       quantile_cont(CAST(fare_amount AS DOUBLE), 0.90) AS fare_p90
+FROM ({_PAID_SQL}) AS paid
+GROUP BY 1, 2, 3
+"""
+
+PER_TRIP_FARE_PERCENTILES_SQL = f"""
+WITH paid AS ({_PAID_SQL}), g AS ({MONTHLY_FARE_PERCENTILES_SQL})
+SELECT paid.service_type, paid.tripid, paid.year, paid.month, g.fare_p97, g.fare_p95, g.fare_p90
+FROM paid JOIN g
+  ON paid.service_type = g.service_type
+ AND paid.year IS NOT DISTINCT FROM g.year
+ AND paid.month IS NOT DISTINCT FROM g.month
+"""
+
+DISCRETE_FARE_PERCENTILE_SQL = f"""
+WITH r AS (
+    SELECT service_type, year, month, fare_amount,
+           cume_dist() OVER (PARTITION BY service_type, year, month ORDER BY fare_amount) AS cd
+    FROM ({_PAID_SQL}) AS paid)
+SELECT service_type, year, month,
+       CAST(min(fare_amount) FILTER (WHERE cd >= 0.97) AS DECIMAL(38,9)) AS fare_p97_disc,
+       CAST(min(fare_amount) FILTER (WHERE cd >= 0.95) AS DECIMAL(38,9)) AS fare_p95_disc,
+       CAST(min(fare_amount) FILTER (WHERE cd >= 0.90) AS DECIMAL(38,9)) AS fare_p90_disc
+FROM r
+GROUP BY 1, 2, 3
+"""
+
+MONTH_FARE_PERCENTILES_SQL = f"""
+SELECT service_type, fare_p97, fare_p95, fare_p90
+FROM ({MONTHLY_FARE_PERCENTILES_SQL}) AS m
+WHERE year = 2020 AND month = 4
+"""
+
+FHV_TRAVEL_TIME_P90_SQL = f"""
+SELECT year, month, pickup_locationid, dropoff_locationid, pickup_zone, dropoff_zone,
+       quantile_cont(CAST(date_diff('second', pickup_datetime, dropoff_datetime) AS DOUBLE), 0.9) AS p90
+FROM ({DIM_FHV_TRIPS_SQL}) AS d
+GROUP BY 1, 2, 3, 4, 5, 6
+"""
+
+SLOWEST_DROPOFF_ZONES_SQL = f"""
+WITH c AS (
+    SELECT DISTINCT pickup_zone, dropoff_zone, p90
+    FROM ({FHV_TRAVEL_TIME_P90_SQL}) AS t
+    WHERE year = 2019 AND month = 11 AND p90 IS NOT NULL
+      AND pickup_zone IN (SELECT zone FROM zones WHERE locationid IN (132, 138, 161))),
+     r AS (SELECT *, row_number() OVER (PARTITION BY pickup_zone ORDER BY p90 DESC, dropoff_zone NULLS FIRST) AS slot FROM c)
+SELECT pickup_zone, CAST(slot AS INTEGER) AS slot, dropoff_zone, p90
+FROM r
+WHERE slot <= 2
+"""
+
+MONTHLY_SERVICE_TRIP_SUMMARY_SQL = f"""
+WITH u AS (
+    SELECT service_type AS service, pickup_datetime, dropoff_datetime, total_amount FROM ({FACT_TRIPS_SQL}) AS f
+    UNION ALL
+    SELECT 'FHV', pickup_datetime, dropoff_datetime, CAST(NULL AS DECIMAL(38,9)) FROM ({DIM_FHV_TRIPS_SQL}) AS d)
+SELECT service, CAST(year(pickup_datetime) AS INTEGER) AS year, CAST(month(pickup_datetime) AS INTEGER) AS month,
+       count(*) AS trips,
+       CAST(avg(date_diff('second', pickup_datetime, dropoff_datetime)) AS DOUBLE) AS avg_duration_s,
+       CAST(sum(total_amount) AS DECIMAL(38,9)) AS revenue
+FROM u
+WHERE pickup_datetime IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+BOROUGH_FLOW_MATRIX_SQL = f"""
+SELECT service_type, CAST(date_trunc('month', pickup_datetime) AS TIMESTAMP) AS revenue_month,
+       pickup_borough, dropoff_borough, count(*) AS trips,
+       CAST(sum(total_amount) AS DECIMAL(38,9)) AS revenue,
+       CAST(avg(trip_distance) AS DOUBLE) AS avg_distance
+FROM ({FACT_TRIPS_SQL}) AS f
+GROUP BY 1, 2, 3, 4
+"""
+
+ZONE_PAIR_MONTHLY_FLOWS_SQL = f"""
+WITH p AS (
+    SELECT service_type, CAST(year(pickup_datetime) AS INTEGER) AS year,
+           CAST(month(pickup_datetime) AS INTEGER) AS month,
+           pickup_locationid, dropoff_locationid, pickup_zone, dropoff_zone, count(*) AS trips
+    FROM ({FACT_TRIPS_SQL}) AS f
+    WHERE pickup_datetime IS NOT NULL
+    GROUP BY 1, 2, 3, 4, 5, 6, 7),
+     r AS (
+    SELECT *, row_number() OVER (PARTITION BY service_type, year, month
+                                 ORDER BY trips DESC, pickup_locationid, dropoff_locationid) AS rank
+    FROM p)
+SELECT service_type, year, month, CAST(rank AS INTEGER) AS rank, pickup_locationid, dropoff_locationid,
+       pickup_zone, dropoff_zone, trips
+FROM r
+WHERE rank <= 10
+"""

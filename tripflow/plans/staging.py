@@ -134,3 +134,98 @@ def stg_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     df = stage_fhv_trips(RawTables(spark, data_dir).fhv())
     df.createOrReplaceTempView("stg_fhv_trips")
     return df
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to test the plans ----
+
+_PAYMENT_CASE = (
+    "CASE payment_type WHEN 1 THEN 'Credit card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No charge' "
+    "WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided trip' ELSE 'EMPTY' END"
+)
+
+STG_GREEN_TRIPS_SQL = f"""
+SELECT md5(CAST(VendorID AS VARCHAR) || '-' || lpep_pickup_datetime) AS tripid,
+       CAST(VendorID AS BIGINT) AS vendorid,
+       CAST(RatecodeID AS BIGINT) AS ratecodeid,
+       CAST(PULocationID AS BIGINT) AS pickup_locationid,
+       CAST(DOLocationID AS BIGINT) AS dropoff_locationid,
+       try_strptime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') AS pickup_datetime,
+       try_strptime(lpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S') AS dropoff_datetime,
+       store_and_fwd_flag,
+       CAST(passenger_count AS BIGINT) AS passenger_count,
+       CAST(round(trip_distance, 9) AS DECIMAL(38,9)) AS trip_distance,
+       CAST(trip_type AS BIGINT) AS trip_type,
+       CAST(round(fare_amount, 9) AS DECIMAL(38,9)) AS fare_amount,
+       CAST(round(extra, 9) AS DECIMAL(38,9)) AS extra,
+       CAST(round(mta_tax, 9) AS DECIMAL(38,9)) AS mta_tax,
+       CAST(round(tip_amount, 9) AS DECIMAL(38,9)) AS tip_amount,
+       CAST(round(tolls_amount, 9) AS DECIMAL(38,9)) AS tolls_amount,
+       CAST(round(ehail_fee, 9) AS DECIMAL(38,9)) AS ehail_fee,
+       CAST(round(improvement_surcharge, 9) AS DECIMAL(38,9)) AS improvement_surcharge,
+       CAST(round(total_amount, 9) AS DECIMAL(38,9)) AS total_amount,
+       CAST(coalesce(payment_type, 0) AS BIGINT) AS payment_type,
+       {_PAYMENT_CASE} AS payment_type_description
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY VendorID, lpep_pickup_datetime
+        ORDER BY lpep_dropoff_datetime NULLS FIRST, store_and_fwd_flag NULLS FIRST,
+                 RatecodeID NULLS FIRST, PULocationID NULLS FIRST, DOLocationID NULLS FIRST,
+                 passenger_count NULLS FIRST, trip_distance NULLS FIRST, fare_amount NULLS FIRST,
+                 extra NULLS FIRST, mta_tax NULLS FIRST, tip_amount NULLS FIRST,
+                 tolls_amount NULLS FIRST, ehail_fee NULLS FIRST, improvement_surcharge NULLS FIRST,
+                 total_amount NULLS FIRST, payment_type NULLS FIRST, trip_type NULLS FIRST,
+                 congestion_surcharge NULLS FIRST, source_file NULLS FIRST) AS rn
+    FROM green_trips
+    WHERE VendorID IS NOT NULL
+) AS kept
+WHERE rn = 1
+"""
+
+STG_YELLOW_TRIPS_SQL = f"""
+SELECT md5(CAST(VendorID AS VARCHAR) || '-' || tpep_pickup_datetime) AS tripid,
+       CAST(VendorID AS BIGINT) AS vendorid,
+       CAST(RatecodeID AS BIGINT) AS ratecodeid,
+       CAST(PULocationID AS BIGINT) AS pickup_locationid,
+       CAST(DOLocationID AS BIGINT) AS dropoff_locationid,
+       try_strptime(tpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') AS pickup_datetime,
+       try_strptime(tpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S') AS dropoff_datetime,
+       store_and_fwd_flag,
+       CAST(passenger_count AS BIGINT) AS passenger_count,
+       CAST(round(trip_distance, 9) AS DECIMAL(38,9)) AS trip_distance,
+       CAST(1 AS BIGINT) AS trip_type,
+       CAST(round(fare_amount, 9) AS DECIMAL(38,9)) AS fare_amount,
+       CAST(round(extra, 9) AS DECIMAL(38,9)) AS extra,
+       CAST(round(mta_tax, 9) AS DECIMAL(38,9)) AS mta_tax,
+       CAST(round(tip_amount, 9) AS DECIMAL(38,9)) AS tip_amount,
+       CAST(round(tolls_amount, 9) AS DECIMAL(38,9)) AS tolls_amount,
+       CAST(0 AS DECIMAL(38,9)) AS ehail_fee,
+       CAST(round(improvement_surcharge, 9) AS DECIMAL(38,9)) AS improvement_surcharge,
+       CAST(round(total_amount, 9) AS DECIMAL(38,9)) AS total_amount,
+       CAST(coalesce(payment_type, 0) AS BIGINT) AS payment_type,
+       {_PAYMENT_CASE} AS payment_type_description
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY VendorID, tpep_pickup_datetime
+        ORDER BY tpep_dropoff_datetime NULLS FIRST, store_and_fwd_flag NULLS FIRST,
+                 RatecodeID NULLS FIRST, PULocationID NULLS FIRST, DOLocationID NULLS FIRST,
+                 passenger_count NULLS FIRST, trip_distance NULLS FIRST, fare_amount NULLS FIRST,
+                 extra NULLS FIRST, mta_tax NULLS FIRST, tip_amount NULLS FIRST,
+                 tolls_amount NULLS FIRST, improvement_surcharge NULLS FIRST,
+                 total_amount NULLS FIRST, payment_type NULLS FIRST, source_file NULLS FIRST) AS rn
+    FROM yellow_trips
+    WHERE VendorID IS NOT NULL
+) AS kept
+WHERE rn = 1
+"""
+
+STG_FHV_TRIPS_SQL = """
+SELECT CAST(PULocationID AS BIGINT) AS pickup_locationid,
+       CAST(DOLocationID AS BIGINT) AS dropoff_locationid,
+       try_strptime(pickup_datetime, '%Y-%m-%d %H:%M:%S') AS pickup_datetime,
+       try_strptime(dropoff_datetime, '%Y-%m-%d %H:%M:%S') AS dropoff_datetime,
+       dispatching_base_num,
+       affiliated_base_number,
+       sr_flag
+FROM fhv_trips
+WHERE dispatching_base_num IS NOT NULL
+"""
