@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.casts import fractional_hours_between, parse_time
 from tripflow.functions.expressions import file_period
 from tripflow.operators.relational import bounded_broadcast
-from tripflow.plans.staging import stage_cab_trips
+from tripflow.plans.staging import STG_GREEN_TRIPS_SQL, stage_cab_trips
 from tripflow.sources.tables import RawTables
 
 
@@ -327,3 +327,114 @@ def source_freshness_check(
     error_after_hours: float = 6.0,
 ) -> DataFrame:
     return source_freshness_of(RawTables(spark, data_dir), as_of, error_after_hours)
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to test the plans ----
+
+_TS = "'%Y-%m-%d %H:%M:%S'"
+
+DISTANCE_BAND_COUNTS_SQL = f"""
+WITH t AS (
+    SELECT CASE WHEN trip_distance <= 1 THEN '0-1' WHEN trip_distance <= 3 THEN '1-3'
+                WHEN trip_distance <= 7 THEN '3-7' WHEN trip_distance <= 10 THEN '7-10'
+                WHEN trip_distance > 10 THEN '10+' END AS band
+    FROM green_trips
+    WHERE try_strptime(lpep_pickup_datetime, {_TS}) >= TIMESTAMP '2019-10-01'
+      AND try_strptime(lpep_dropoff_datetime, {_TS}) < TIMESTAMP '2019-11-01'),
+     b AS (SELECT unnest(['0-1', '1-3', '3-7', '7-10', '10+']) AS band)
+SELECT b.band, CAST(count(t.band) AS BIGINT) AS trips
+FROM b LEFT JOIN t ON b.band = t.band
+GROUP BY b.band
+"""
+
+TOP_PICKUP_TIMES_BY_DISTANCE_SQL = f"""
+SELECT try_strptime(lpep_pickup_datetime, {_TS}) AS pickup_datetime, max(trip_distance) AS max_distance
+FROM green_trips
+WHERE try_strptime(lpep_pickup_datetime, {_TS}) IS NOT NULL AND trip_distance IS NOT NULL
+GROUP BY 1
+ORDER BY max_distance DESC, pickup_datetime
+LIMIT 5
+"""
+
+BUSY_PICKUP_ZONES_DAY_SQL = f"""
+SELECT z.zone, CAST(sum(g.total_amount) AS DOUBLE) AS total_amount_sum
+FROM green_trips AS g LEFT JOIN zones AS z ON g.PULocationID = z.locationid
+WHERE try_strptime(g.lpep_pickup_datetime, {_TS}) >= TIMESTAMP '2019-10-18'
+  AND try_strptime(g.lpep_pickup_datetime, {_TS}) < TIMESTAMP '2019-10-19'
+GROUP BY z.zone
+HAVING sum(g.total_amount) > 13000
+"""
+
+LARGEST_TIP_DROPOFF_ZONE_SQL = f"""
+WITH c AS (
+    SELECT * FROM green_trips
+    WHERE try_strptime(lpep_pickup_datetime, {_TS}) >= TIMESTAMP '2019-10-01'
+      AND try_strptime(lpep_pickup_datetime, {_TS}) < TIMESTAMP '2019-11-01'
+      AND PULocationID IN (SELECT locationid FROM zones
+                           WHERE zone = (SELECT zone FROM zones WHERE locationid = 74)))
+SELECT DISTINCT z.zone AS dropoff_zone, c.tip_amount
+FROM c LEFT JOIN zones AS z ON c.DOLocationID = z.locationid
+WHERE c.tip_amount = (SELECT max(tip_amount) FROM c)
+"""
+
+ZERO_FARE_VENDOR_TRIPS_SQL = """
+SELECT count(*) AS trips FROM yellow_trips WHERE fare_amount = 0 AND VendorID IS NOT NULL
+"""
+
+TRIPS_ON_DAY_SQL = f"""
+SELECT count(*) AS trips FROM yellow_trips
+WHERE CAST(try_strptime(tpep_pickup_datetime, {_TS}) AS DATE) = DATE '2020-01-15'
+"""
+
+LONGEST_TRIP_HOURS_SQL = f"""
+SELECT max(date_diff('second', try_strptime(tpep_pickup_datetime, {_TS}),
+                     try_strptime(tpep_dropoff_datetime, {_TS})) / 3600.0) AS max_hours
+FROM yellow_trips
+"""
+
+LEAST_FREQUENT_PICKUP_ZONE_SQL = """
+WITH c AS (
+    SELECT z.zone, count(*) AS trips
+    FROM yellow_trips AS y JOIN zones AS z ON y.PULocationID = z.locationid
+    GROUP BY z.zone)
+SELECT zone, trips FROM c WHERE trips = (SELECT min(trips) FROM c)
+"""
+
+FHV_TRIPS_FOR_BASES_SQL = f"""
+SELECT count(*) AS trips FROM fhv_trips
+WHERE CAST(try_strptime(dropoff_datetime, {_TS}) AS DATE) BETWEEN DATE '2019-03-01' AND DATE '2019-03-31'
+  AND dispatching_base_num IN ('B90312')
+"""
+
+_RAW_BY_SERVICE_SQL = """
+SELECT 'green' AS service, source_file, PULocationID FROM green_trips
+UNION ALL SELECT 'yellow', source_file, PULocationID FROM yellow_trips
+UNION ALL SELECT 'fhv', source_file, PULocationID FROM fhv_trips
+"""
+
+ROWS_PER_SERVICE_PERIOD_SQL = f"""
+SELECT service,
+       CAST(regexp_extract(source_file, '_([0-9]{{4}})-([0-9]{{2}})', 1) AS INTEGER) AS year,
+       CAST(regexp_extract(source_file, '_([0-9]{{4}})-([0-9]{{2}})', 2) AS INTEGER) AS month,
+       count(*) AS rows
+FROM ({_RAW_BY_SERVICE_SQL}) AS r
+GROUP BY 1, 2, 3
+"""
+
+RECENT_DAYS_WINDOW_SQL = f"""
+SELECT * FROM ({STG_GREEN_TRIPS_SQL}) AS s
+WHERE pickup_datetime >= TIMESTAMP '2019-10-02' AND pickup_datetime < TIMESTAMP '2019-11-01'
+"""
+
+SOURCE_FRESHNESS_CHECK_SQL = f"""
+WITH p AS (
+    SELECT 'green' AS service, try_strptime(lpep_pickup_datetime, {_TS}) AS t FROM green_trips
+    UNION ALL SELECT 'yellow', try_strptime(tpep_pickup_datetime, {_TS}) FROM yellow_trips
+    UNION ALL SELECT 'fhv', try_strptime(pickup_datetime, {_TS}) FROM fhv_trips),
+     n AS (SELECT service, max(t) AS newest_pickup FROM p WHERE t <= TIMESTAMP '2021-08-01' GROUP BY 1)
+SELECT service, newest_pickup,
+       CAST(date_diff('microsecond', newest_pickup, TIMESTAMP '2021-08-01') / 3600000000.0 AS DOUBLE) AS age_hours,
+       CASE WHEN date_diff('microsecond', newest_pickup, TIMESTAMP '2021-08-01') / 3600000000.0 > 6
+            THEN 'error' ELSE 'pass' END AS status
+FROM n
+"""
