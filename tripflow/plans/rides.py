@@ -94,16 +94,18 @@ def ride_coordinates_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     return pick_ride_columns(RawTables(spark, data_dir).nested_rides())
 
 
+# First offered row per key: earliest extraction, then least dropoff time
+# (NULLs first); the remaining columns only make the choice deterministic.
 PICK_ORDER = (
-    F.col("extracted_at").asc(),
-    F.col("dropoff_time").asc_nulls_first(),
-    F.col("pickup_time").asc_nulls_first(),
-    F.col("vendor_name").asc_nulls_first(),
-    F.col("start_lon").asc_nulls_first(),
-    F.col("start_lat").asc_nulls_first(),
-    F.col("end_lon").asc_nulls_first(),
-    F.col("end_lat").asc_nulls_first(),
-    F.col("passenger_count").asc_nulls_first(),
+    "extracted_at",
+    "dropoff_time",
+    "pickup_time",
+    "vendor_name",
+    "start_lon",
+    "start_lat",
+    "end_lon",
+    "end_lat",
+    "passenger_count",
 )
 
 
@@ -111,7 +113,8 @@ def keyed_ride_insert(spark: SparkSession, data_dir: str, table_path_: str | Non
     """Insert picked rides into a table keyed by record_hash; later keys are rejected."""
     path = table_path_ or fresh_dir(spark, "rides_keyed")
     picked = pick_ride_columns(RawTables(spark, data_dir).nested_rides())
-    report = insert_new_keys(spark, path, picked, "record_hash", list(PICK_ORDER))
+    order = [F.col(c).asc_nulls_first() for c in PICK_ORDER]
+    report = insert_new_keys(spark, path, picked, "record_hash", order)
     spark.createDataFrame(
         [(report.offered, report.inserted, report.rejected)],
         "offered bigint, inserted bigint, rejected bigint",
@@ -219,3 +222,54 @@ def incremental_cursor_load(
     for run in runs:
         load.run(spark, rides.where(F.col("fetched_at") == F.lit(run)))
     return spark.read.parquet(load.target).drop("_cursor")
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to test the plans ----
+
+RIDE_COORDINATES_PICK_SQL = """
+SELECT record_hash, vendor_name,
+       try_strptime("time".pickup, '%Y-%m-%d %H:%M:%S') AS pickup_time,
+       try_strptime("time".dropoff, '%Y-%m-%d %H:%M:%S') AS dropoff_time,
+       coordinates."start".lon AS start_lon, coordinates."start".lat AS start_lat,
+       coordinates."end".lon AS end_lon, coordinates."end".lat AS end_lat,
+       CAST(len(passengers) AS INTEGER) AS passenger_count, extracted_at
+FROM nested_rides
+"""
+
+KEYED_RIDE_INSERT_SQL = f"""
+SELECT record_hash, vendor_name, pickup_time, dropoff_time, start_lon, start_lat, end_lon, end_lat,
+       passenger_count, extracted_at
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY record_hash
+        ORDER BY extracted_at, dropoff_time NULLS FIRST, pickup_time NULLS FIRST, vendor_name NULLS FIRST,
+                 start_lon NULLS FIRST, start_lat NULLS FIRST, end_lon NULLS FIRST, end_lat NULLS FIRST,
+                 passenger_count NULLS FIRST) AS rn
+    FROM ({RIDE_COORDINATES_PICK_SQL}) AS p
+    WHERE record_hash IS NOT NULL
+) AS r
+WHERE rn = 1
+"""
+
+RIDE_SNAPSHOT_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT record_hash, extracted_at, vendor_name, "time", coordinates, passengers FROM nested_rides),
+     l AS (
+        SELECT *, lag(extracted_at) OVER w AS p_ts, lag(vendor_name) OVER w AS p_vendor,
+               lag("time") OVER w AS p_time, lag(coordinates) OVER w AS p_coordinates,
+               lag(passengers) OVER w AS p_passengers
+        FROM d
+        WINDOW w AS (PARTITION BY record_hash ORDER BY extracted_at, vendor_name NULLS FIRST,
+                     "time" NULLS FIRST, coordinates NULLS FIRST, passengers NULLS FIRST)),
+     v AS (
+        SELECT * FROM l
+        WHERE p_ts IS NULL
+           OR NOT (vendor_name IS NOT DISTINCT FROM p_vendor AND "time" IS NOT DISTINCT FROM p_time
+                   AND coordinates IS NOT DISTINCT FROM p_coordinates
+                   AND passengers IS NOT DISTINCT FROM p_passengers))
+SELECT record_hash, extracted_at AS valid_from,
+       lead(extracted_at) OVER (PARTITION BY record_hash ORDER BY extracted_at) AS valid_to,
+       vendor_name, "time".pickup AS time__pickup, "time".dropoff AS time__dropoff,
+       coordinates."end".lon AS coordinates__end__lon, coordinates."end".lat AS coordinates__end__lat,
+       passengers
+FROM v
+"""

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tripflow.session import shared_dir
 from tripflow.sources.tables import table_path
-from tripflow.streaming.decode import decode_probe
+from tripflow.streaming.decode import DECODED_PROBE_SQL, decode_probe
 
 ARRIVAL_ORDER = ("publish_time", "msg_offset")
 
@@ -118,3 +118,37 @@ def late_event_grace_counts(
     spark: SparkSession, data_dir: str, delay_seconds: float = 5.0, grace_seconds: float = 10.0
 ) -> DataFrame:
     return accepted_counts(with_watermark(_probe_events(spark, data_dir), delay_seconds, grace_seconds))
+
+
+# --- reference SQL (DuckDB) over the message table, used to test the jobs ----
+
+
+def _marked_sql(shift_seconds: int) -> str:
+    return f"""
+    SELECT *, prior_max - INTERVAL {shift_seconds} SECOND AS watermark,
+           coalesce(event_timestamp <= prior_max - INTERVAL {shift_seconds} SECOND, false) AS late
+    FROM (
+        SELECT *, max(event_timestamp) OVER (ORDER BY publish_time, msg_offset
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+        FROM ({DECODED_PROBE_SQL}) AS e
+    ) AS m"""
+
+
+LATE_EVENT_DROP_COUNT_SQL = f"""
+SELECT date_trunc('minute', event_timestamp) AS window_start, test_data,
+       count(*) FILTER (WHERE NOT late) AS num_hits, count(*) FILTER (WHERE late) AS dropped
+FROM ({_marked_sql(5)}) AS w
+WHERE event_timestamp IS NOT NULL
+GROUP BY 1, 2
+"""
+
+LATE_EVENT_SIDE_OUTPUT_SQL = f"""
+SELECT msg_offset, test_data, event_timestamp, watermark FROM ({_marked_sql(5)}) AS w WHERE late
+"""
+
+LATE_EVENT_GRACE_COUNTS_SQL = f"""
+SELECT date_trunc('minute', event_timestamp) AS window_start, test_data, count(*) AS num_hits
+FROM ({_marked_sql(15)}) AS w
+WHERE event_timestamp IS NOT NULL AND NOT late
+GROUP BY 1, 2
+"""
