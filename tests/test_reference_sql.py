@@ -35,6 +35,8 @@ CASES = [
     ),
     ("borough_flow_matrix", marts.borough_flow_matrix, marts.BOROUGH_FLOW_MATRIX_SQL),
     ("zone_pair_monthly_flows", marts.zone_pair_monthly_flows, marts.ZONE_PAIR_MONTHLY_FLOWS_SQL),
+    ("tip_rate_by_payment", marts.tip_rate_by_payment, marts.TIP_RATE_BY_PAYMENT_SQL),
+    ("hourly_demand_profile", marts.hourly_demand_profile, marts.HOURLY_DEMAND_PROFILE_SQL),
 ]
 
 

@@ -9,17 +9,30 @@ from typing import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when it has at most this many rows;
-# beyond it the join falls back to a shuffle join chosen by Spark.
+# A lookup side is broadcast only when its size is known to be below these
+# bounds; beyond them the join falls back to a shuffle join chosen by Spark.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (file sizes for scans; an upper
+    bound through filters and projections)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for the
-    small dimensions it is meant for and never scans a large table in full.
+
+def bounded_broadcast(
+    df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT, max_rows: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
+    """Mark ``df`` for broadcast only when its size is proven small.
+
+    The optimizer's estimate answers without running anything for scans of
+    small tables. When it cannot vouch (say, for an aggregate), at most
+    ``max_rows + 1`` rows are counted; a side above both bounds is joined
+    with a shuffle instead.
     """
+    if estimated_bytes(df) <= max_bytes:
+        return F.broadcast(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

@@ -79,24 +79,20 @@ GROWTH_COLUMNS = (
 
 
 def quarterly_revenue_growth_of(fact: DataFrame, min_year: int = 2019) -> DataFrame:
-    """Each quarter against the same service's same quarter one year earlier."""
+    """Each quarter against the same service's same quarter one year earlier.
+
+    The per-quarter aggregate is windowed by (service, quarter) in year
+    order; the previous row counts only when it is exactly one year earlier,
+    so a missing year gives NULL instead of an older year.
+    """
     q = quarterly_revenue(fact, min_year)
-    prev = q.select(
-        F.col("service_type").alias("_svc"),
-        (F.col("year") + 1).alias("_year"),
-        F.col("quarter").alias("_quarter"),
-        F.col("revenue").alias("prev_year_revenue"),
-    )
-    joined = q.join(
-        prev,
-        (q["service_type"] == prev["_svc"])
-        & (q["year"] == prev["_year"])
-        & (q["quarter"] == prev["_quarter"]),
-        "left",
+    w = Window.partitionBy("service_type", "quarter").orderBy("year")
+    prev = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("revenue").over(w))
+    return (
+        q.withColumn("prev_year_revenue", prev)
+        .withColumn("yoy_growth_percentage", growth_percent("revenue", "prev_year_revenue"))
+        .select(*GROWTH_COLUMNS)
     )
-    return joined.withColumn(
-        "yoy_growth_percentage", growth_percent("revenue", "prev_year_revenue")
-    ).select(*GROWTH_COLUMNS)
 
 
 def quarterly_revenue_growth_literal_of(fact: DataFrame, min_year: int = 2019) -> DataFrame:
@@ -342,6 +338,42 @@ def zone_pair_monthly_flows_of(fact: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def tip_rate_by_payment_of(fact: DataFrame) -> DataFrame:
+    """Tips as a share of fares per service, pickup month and payment type.
+
+    tip_rate is total tips over total fares of trips with a positive fare,
+    and mean_tip the mean tip of those trips.
+    """
+    paid = fact.where(F.col("fare_amount") > 0)
+    return paid.groupBy(
+        "service_type",
+        F.year("pickup_datetime").cast("int").alias("year"),
+        F.month("pickup_datetime").cast("int").alias("month"),
+        "payment_type_description",
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        (F.sum("tip_amount") / F.sum("fare_amount")).cast("double").alias("tip_rate"),
+        F.avg("tip_amount").cast("double").alias("mean_tip"),
+    )
+
+
+def hourly_demand_profile_of(fact: DataFrame) -> DataFrame:
+    """Trips, mean fare and mean distance per service, ISO weekday (1 = Monday) and pickup hour."""
+    return (
+        fact.where(F.col("pickup_datetime").isNotNull())
+        .groupBy(
+            "service_type",
+            ((F.dayofweek("pickup_datetime") + 5) % 7 + 1).cast("int").alias("weekday"),
+            F.hour("pickup_datetime").cast("int").alias("hour"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.avg("fare_amount").cast("double").alias("mean_fare"),
+            F.avg("trip_distance").cast("double").alias("mean_distance"),
+        )
+    )
+
+
 # --- jobs over raw tables --------------------------------------------------
 
 
@@ -435,6 +467,14 @@ def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return borough_flow_matrix_of(fact_trips_plan(RawTables(spark, data_dir)))
 
 
+def tip_rate_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tip_rate_by_payment_of(fact_trips_plan(RawTables(spark, data_dir)))
+
+
+def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hourly_demand_profile_of(fact_trips_plan(RawTables(spark, data_dir)))
+
+
 def zone_pair_monthly_flows(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return zone_pair_monthly_flows_of(fact_trips_plan(RawTables(spark, data_dir)), k)
 
@@ -605,3 +645,23 @@ SELECT service_type, year, month, CAST(rank AS INTEGER) AS rank, pickup_location
 FROM r
 WHERE rank <= 10
 """
+
+TIP_RATE_BY_PAYMENT_SQL = f"""
+SELECT service_type, CAST(year(pickup_datetime) AS INTEGER) AS year,
+       CAST(month(pickup_datetime) AS INTEGER) AS month, payment_type_description,
+       count(*) AS trips,
+       CAST(sum(tip_amount) AS DOUBLE) / CAST(sum(fare_amount) AS DOUBLE) AS tip_rate,
+       CAST(avg(tip_amount) AS DOUBLE) AS mean_tip
+FROM ({FACT_TRIPS_SQL}) AS f
+WHERE fare_amount > 0
+GROUP BY 1, 2, 3, 4
+"""
+
+HOURLY_DEMAND_PROFILE_SQL = f"""
+SELECT service_type, CAST(isodow(pickup_datetime) AS INTEGER) AS weekday,
+       CAST(hour(pickup_datetime) AS INTEGER) AS hour, count(*) AS trips,
+       CAST(avg(fare_amount) AS DOUBLE) AS mean_fare, CAST(avg(trip_distance) AS DOUBLE) AS mean_distance
+FROM ({FACT_TRIPS_SQL}) AS f
+WHERE pickup_datetime IS NOT NULL
+GROUP BY 1, 2, 3
+"""
