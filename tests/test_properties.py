@@ -19,6 +19,7 @@ from tripflow.operators.quality import DataTestError, raise_on_error
 from tripflow.plans.core import FACT_TRIPS_SQL
 from tripflow.plans import analytics, build, checks, ingest, marts, rides
 from tripflow.plans.analytics import raw_trips_by_service, rows_per_service_period_of
+from tripflow.sinks.loads import read_sink
 from tripflow.sources.tables import RawTables, table_path
 from tripflow.streaming import jobs
 
@@ -203,7 +204,7 @@ def test_minute_counts_upsert_is_idempotent(spark, data_dir):
 def test_live_sessions_job_emits_closed_sessions_of_the_batch_answer(spark, data_dir):
     root = scratch()
     jobs.run_trip_sessions_stream(spark, data_dir, root)
-    streamed = {tuple(r) for r in spark.read.parquet(f"{root}/sessions").collect()}
+    streamed = {tuple(r) for r in read_sink(spark, f"{root}/sessions").collect()}
     batch = {tuple(r) for r in jobs.longest_streaks_of(jobs.stream_trip_sessions(spark, data_dir, root=scratch())).collect()}
     everything = {tuple(r) for r in jobs.stream_trip_sessions(spark, data_dir, root=scratch()).collect()}
     assert streamed and streamed <= everything

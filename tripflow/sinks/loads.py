@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from typing import Sequence
+from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -158,21 +158,95 @@ def latest_per_key(df: DataFrame, key: str, version: str, tiebreak: Sequence[str
     return first_per_key(df, [key], order)
 
 
+SINK_PARTITION = "sink_partition"
+
+
+def rewrite_touched_partitions(
+    spark: SparkSession,
+    target: str,
+    incoming: DataFrame,
+    partition: Column,
+    combine: Callable[[DataFrame | None, DataFrame], DataFrame],
+) -> None:
+    """Rewrite only the partitions of ``target`` that ``incoming`` touches.
+
+    ``partition`` gives each row's partition value. The values touched by
+    ``incoming`` (one per partition, a short list) select the current rows
+    to read; ``combine(current, incoming)`` builds their new content, which
+    is written to a staging path and then put in place with dynamic partition
+    overwrite. Partitions not touched are neither read nor rewritten.
+    """
+    inc = incoming.withColumn(SINK_PARTITION, partition)
+    touched = [r[0] for r in inc.select(SINK_PARTITION).distinct().collect()]
+    if not touched:
+        return
+    current = read_if_exists(spark, target)
+    if current is not None:
+        values = [v for v in touched if v is not None]
+        keep = F.col(SINK_PARTITION).isin(*values) if values else F.lit(False)
+        if len(values) < len(touched):
+            keep = keep | F.col(SINK_PARTITION).isNull()
+        current = current.where(keep)
+    merged = combine(current, inc)
+    staging = f"{target}_staging/{uuid.uuid4().hex}"
+    merged.write.mode("overwrite").partitionBy(SINK_PARTITION).parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(SINK_PARTITION)
+        .parquet(target)
+    )
+
+
+def read_sink(spark: SparkSession, target: str) -> DataFrame:
+    """A table written by :func:`rewrite_touched_partitions`, without its partition column."""
+    return spark.read.parquet(target).drop(SINK_PARTITION)
+
+
+def key_bucket(key: str, buckets: int) -> Column:
+    """A stable hash bucket of ``key``, for partitioning a table merged by key."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
 def merge_by_key(
-    spark: SparkSession, target: str, incoming: DataFrame, key: str, version: str, tiebreak: Sequence[str] = ()
+    spark: SparkSession,
+    target: str,
+    incoming: DataFrame,
+    key: str,
+    version: str,
+    tiebreak: Sequence[str] = (),
+    buckets: int = 64,
 ) -> DataFrame:
     """Replace rows of the keys in ``incoming`` and insert the others.
 
-    The merged version is written to a staging path, then copied over the
-    target, because a Parquet dataset cannot be overwritten while read.
+    The table is partitioned by a hash bucket of the key, and only the
+    buckets holding incoming keys are rewritten (through a staging path,
+    since a Parquet dataset cannot be overwritten while read).
     """
-    current = read_if_exists(spark, target)
-    combined = incoming if current is None else current.unionByName(incoming)
-    merged = latest_per_key(combined, key, version, tiebreak)
-    staging = f"{target}_staging/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+
+    def combine(current: DataFrame | None, inc: DataFrame) -> DataFrame:
+        both = inc if current is None else current.unionByName(inc)
+        return latest_per_key(both, key, version, tiebreak)
+
+    rewrite_touched_partitions(spark, target, incoming, key_bucket(key, buckets), combine)
+    return read_sink(spark, target)
+
+
+def upsert_by_key(spark: SparkSession, target: str, incoming: DataFrame, keys: Sequence[str], partition: Column) -> None:
+    """Replace rows sharing ``keys`` with ``incoming`` and add the rest, per touched partition.
+
+    Replaying the same rows gives the same table.
+    """
+
+    def combine(current: DataFrame | None, inc: DataFrame) -> DataFrame:
+        fresh = inc.dropDuplicates(list(keys))
+        if current is None:
+            return fresh
+        kept = current.join(fresh.select(*keys), null_safe_match(current, fresh, keys), "left_anti")
+        return kept.unionByName(fresh)
+
+    rewrite_touched_partitions(spark, target, incoming, partition, combine)
 
 
 # --- snapshot history ------------------------------------------------------
