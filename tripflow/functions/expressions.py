@@ -65,3 +65,16 @@ def file_period(source_file: Column | str) -> tuple[Column, Column]:
 
 def file_service(source_file: Column | str) -> Column:
     return F.nullif(F.regexp_extract(col_(source_file), r"^([a-z]+)_tripdata_", 1), F.lit(""))
+
+
+def register_sql_functions(spark) -> None:
+    """Make the macros callable from Spark SQL as temporary SQL functions."""
+    cases = " ".join(f"WHEN {k} THEN '{v}'" for k, v in PAYMENT_TYPES.items())
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION payment_type_description(code INT) "
+        f"RETURNS STRING RETURN CASE code {cases} ELSE '{PAYMENT_UNKNOWN}' END"
+    )
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION quarter_label(y INT, q INT) "
+        "RETURNS STRING RETURN concat(CAST(y AS STRING), '-Q', CAST(q AS STRING))"
+    )
