@@ -343,3 +343,25 @@ def test_day_table_query_prunes_partitions(spark, data_dir):
     df = ingest.distinct_vendors_in_dropoff_range(table, "2020-03-01 00:00:00", "2020-03-15 23:59:59")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(dropoff_date" in plan or "dropoff_date >=" in plan
+
+
+def test_live_side_output_flags_events_behind_earlier_batches(spark, tmp_path):
+    import datetime as dt
+
+    from tripflow.streaming.jobs import run_late_side_output_stream
+
+    # Made-up probe messages, one file per arrival, the fourth event late.
+    data_dir = str(tmp_path / "topic")
+    base = dt.datetime(2026, 3, 2, 10, 0)
+    times = ["10:00", "10:01", "10:05", "10:02", "10:10"]
+    os.makedirs(f"{data_dir}/probe_messages.parquet")
+    for i, t in enumerate(times):
+        ms = int(dt.datetime.fromisoformat(f"2026-03-02 {t}:00").replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+        spark.createDataFrame(
+            [(i, base + dt.timedelta(seconds=i), f'{{"test_data": 7, "event_timestamp": {ms}}}')],
+            "msg_offset long, publish_time timestamp, value string",
+        ).coalesce(1).write.mode("overwrite").parquet(f"{data_dir}/probe_messages.parquet/part={i:02d}")
+    root = str(tmp_path / "out")
+    run_late_side_output_stream(spark, data_dir, root)
+    late = spark.read.parquet(f"{root}/late").collect()
+    assert [r.msg_offset for r in late] == [3]

@@ -186,8 +186,15 @@ def approx_distinct_pickup_zones_of(raw: DataFrame, rsd: float = 0.01) -> DataFr
     )
 
 
-def recent_days_window_of(staged: DataFrame, as_of: str, days: int) -> DataFrame:
-    """Staged trips picked up in the ``days`` days before ``as_of`` (midnight UTC)."""
+def recent_days_window_of(staged: DataFrame, as_of: str | None, days: int) -> DataFrame:
+    """Staged trips picked up in the ``days`` days before ``as_of`` (midnight UTC).
+
+    ``as_of=None`` means today's date, for scheduled production runs.
+    """
+    if as_of is None:
+        end = F.current_date().cast("timestamp")
+        start = F.date_sub(F.current_date(), days).cast("timestamp")
+        return staged.where((F.col("pickup_datetime") >= start) & (F.col("pickup_datetime") < end))
     start = dt.date.fromisoformat(str(as_of)) - dt.timedelta(days=days)
     return staged.where(in_range("pickup_datetime", start, as_of))
 

@@ -188,6 +188,10 @@ def rewrite_touched_partitions(
             keep = keep | F.col(SINK_PARTITION).isNull()
         current = current.where(keep)
     merged = combine(current, inc)
+    if current is None:
+        # First write: nothing is read from the target, so write it directly.
+        merged.write.mode("overwrite").partitionBy(SINK_PARTITION).parquet(target)
+        return
     staging = f"{target}_staging/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").partitionBy(SINK_PARTITION).parquet(staging)
     (
