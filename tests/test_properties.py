@@ -365,3 +365,12 @@ def test_live_side_output_flags_events_behind_earlier_batches(spark, tmp_path):
     run_late_side_output_stream(spark, data_dir, root)
     late = spark.read.parquet(f"{root}/late").collect()
     assert [r.msg_offset for r in late] == [3]
+
+
+def test_raw_time_windows_reach_the_parquet_scan(spark, data_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = _plan(analytics.trips_on_day_of(RawTables(spark, data_dir).yellow(), "2020-01-15"))
+    assert "GreaterThanOrEqual(tpep_pickup_datetime,2020-01-15 00:00:00)" in plan
+    assert "LessThan(tpep_pickup_datetime,2020-01-16 00:00:00)" in plan
+    growth = _plan(marts.quarterly_revenue_growth_literal(spark, data_dir))
+    assert "GreaterThanOrEqual(lpep_pickup_datetime,2019-01-01 00:00:00)" in growth

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,31 @@ def parse_time(c: Column | str, fmt: str = TIME_FORMAT) -> Column:
     return F.try_to_timestamp(col_(c), F.lit(fmt))
 
 
+def canonical_time_text(value) -> str:
+    """'2019-10-01' or a datetime as the raw layout text '2019-10-01 00:00:00'."""
+    text = str(value).strip().replace("T", " ")
+    if len(text) == 10:
+        text += " 00:00:00"
+    return dt.datetime.fromisoformat(text).strftime("%Y-%m-%d %H:%M:%S")
+
+
+def text_time_range(c: Column | str, start=None, end=None) -> Column:
+    """start <= time < end on raw time text, as plain string comparisons.
+
+    Only canonical 'yyyy-MM-dd HH:mm:ss' text parses, and such text sorts
+    like the times it holds, so this predicate keeps every row the parsed
+    range keeps. Unlike the parsed comparison it reaches the Parquet scan,
+    where row-group statistics skip files of other months.
+    """
+    c = col_(c)
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (c >= F.lit(canonical_time_text(start)))
+    if end is not None:
+        cond = cond & (c < F.lit(canonical_time_text(end)))
+    return cond
+
+
 def to_money(c: Column | str) -> Column:
     """Raw double amount rounded to 9 places as DECIMAL(38,9)."""
     return F.round(col_(c).cast("double"), 9).cast(MONEY)

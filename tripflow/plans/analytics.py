@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.casts import fractional_hours_between, parse_time
+from tripflow.functions.casts import fractional_hours_between, parse_time, text_time_range
 from tripflow.functions.expressions import file_period
 from tripflow.operators.relational import bounded_broadcast
 from tripflow.plans.staging import STG_GREEN_TRIPS_SQL, stage_cab_trips
@@ -51,7 +51,9 @@ def distance_band_counts_of(green: DataFrame, start: str, end: str) -> DataFrame
     pickup = parse_time("lpep_pickup_datetime")
     dropoff = parse_time("lpep_dropoff_datetime")
     counts = (
-        green.where((pickup >= _ts(start)) & (dropoff < _ts(end)))
+        green.where(text_time_range("lpep_pickup_datetime", start=start))
+        .where(text_time_range("lpep_dropoff_datetime", end=end))
+        .where((pickup >= _ts(start)) & (dropoff < _ts(end)))
         .select(distance_band(F.col("trip_distance")).alias("band"))
         .where(F.col("band").isNotNull())
         .groupBy("band")
@@ -79,7 +81,9 @@ def busy_pickup_zones_day_of(
     green: DataFrame, zones: DataFrame, day: str, min_total: float
 ) -> DataFrame:
     """Pickup zone names whose trips that day total more than ``min_total``."""
-    trips = green.where(in_range(parse_time("lpep_pickup_datetime"), day, _next_day(day)))
+    trips = green.where(text_time_range("lpep_pickup_datetime", day, _next_day(day))).where(
+        in_range(parse_time("lpep_pickup_datetime"), day, _next_day(day))
+    )
     z = bounded_broadcast(zones.select("locationid", "zone"))
     return (
         trips.join(z, trips["PULocationID"] == z["locationid"], "left")
@@ -100,7 +104,10 @@ def largest_tip_dropoff_zone_of(
     """
     z = bounded_broadcast(zones.select("locationid", "zone"))
     ids = z.join(F.broadcast(pickup_zone.select("zone").distinct()), "zone", "left_semi")
-    candidates = green.where(in_range(parse_time("lpep_pickup_datetime"), start, end)).join(
+    candidates = (
+        green.where(text_time_range("lpep_pickup_datetime", start, end))
+        .where(in_range(parse_time("lpep_pickup_datetime"), start, end))
+    ).join(
         F.broadcast(ids.select(F.col("locationid").alias("_pu"))),
         F.col("PULocationID") == F.col("_pu"),
         "left_semi",
@@ -122,7 +129,11 @@ def zero_fare_vendor_trips_of(yellow: DataFrame) -> DataFrame:
 
 def trips_on_day_of(yellow: DataFrame, day: str) -> DataFrame:
     pickup = parse_time("tpep_pickup_datetime")
-    return yellow.where(in_range(pickup, day, _next_day(day))).agg(F.count(F.lit(1)).alias("trips"))
+    return (
+        yellow.where(text_time_range("tpep_pickup_datetime", day, _next_day(day)))
+        .where(in_range(pickup, day, _next_day(day)))
+        .agg(F.count(F.lit(1)).alias("trips"))
+    )
 
 
 def longest_trip_hours_of(yellow: DataFrame) -> DataFrame:
@@ -148,7 +159,7 @@ def least_frequent_pickup_zone_of(yellow: DataFrame, zones: DataFrame) -> DataFr
 
 def fhv_trips_for_bases_of(fhv: DataFrame, from_date: str, to_date: str, bases: list[str]) -> DataFrame:
     dropoff_day = F.to_date(parse_time("dropoff_datetime"))
-    return fhv.where(
+    return fhv.where(text_time_range("dropoff_datetime", from_date, _next_day(to_date))).where(
         dropoff_day.between(F.lit(from_date).cast("date"), F.lit(to_date).cast("date"))
         & F.col("dispatching_base_num").isin(*bases)
     ).agg(F.count(F.lit(1)).alias("trips"))
@@ -323,8 +334,13 @@ def approx_distinct_pickup_zones(spark: SparkSession, data_dir: str) -> DataFram
 def recent_days_window(
     spark: SparkSession, data_dir: str, as_of: str = "2019-11-01", days: int = 30
 ) -> DataFrame:
-    staged = stage_cab_trips(RawTables(spark, data_dir).green(), "green")
-    return recent_days_window_of(staged, as_of, days)
+    raw = RawTables(spark, data_dir).green()
+    start = dt.date.fromisoformat(str(as_of)) - dt.timedelta(days=days)
+    # The pickup text is part of the deduplication key, so filtering raw rows
+    # on it before staging keeps or drops whole key groups: same result, and
+    # the text range reaches the Parquet scan.
+    raw = raw.where(text_time_range("lpep_pickup_datetime", start, as_of))
+    return recent_days_window_of(stage_cab_trips(raw, "green"), as_of, days)
 
 
 def source_freshness_check(

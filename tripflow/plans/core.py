@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.functions.casts import text_time_range
 from tripflow.functions.expressions import rename_service_zone
 from tripflow.operators.relational import bounded_broadcast, union_tagged
 from tripflow.plans.staging import (
@@ -128,10 +129,21 @@ def build_dim_fhv_trips(stg_fhv: DataFrame, dim_zones: DataFrame) -> DataFrame:
 # --- plans over raw tables -------------------------------------------------
 
 
-def fact_trips_plan(tables: RawTables) -> DataFrame:
+def fact_trips_plan(tables: RawTables, pickup_from: str | None = None) -> DataFrame:
+    """The trip fact from the raw tables.
+
+    ``pickup_from`` keeps only trips picked up at or after it. The pickup
+    text is part of the deduplication key, so the bound is applied to the raw
+    rows (as a text range the Parquet scan can use) before staging, which
+    keeps or drops whole key groups and changes no surviving row.
+    """
+    green, yellow = tables.green(), tables.yellow()
+    if pickup_from is not None:
+        green = green.where(text_time_range("lpep_pickup_datetime", start=pickup_from))
+        yellow = yellow.where(text_time_range("tpep_pickup_datetime", start=pickup_from))
     return build_fact_trips(
-        stage_cab_trips(tables.green(), "green"),
-        stage_cab_trips(tables.yellow(), "yellow"),
+        stage_cab_trips(green, "green"),
+        stage_cab_trips(yellow, "yellow"),
         build_dim_zones(tables.zones()),
     )
 

@@ -384,20 +384,20 @@ def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarterly_revenue_growth(spark: SparkSession, data_dir: str, min_year: int = 2019) -> DataFrame:
-    fact = fact_trips_plan(RawTables(spark, data_dir))
+    fact = fact_trips_plan(RawTables(spark, data_dir), pickup_from=f"{min_year}-01-01")
     return as_table(quarterly_revenue_growth_of(fact, min_year), "quarterly_revenue_growth")
 
 
 def quarterly_revenue_growth_literal(
     spark: SparkSession, data_dir: str, min_year: int = 2019
 ) -> DataFrame:
-    fact = fact_trips_plan(RawTables(spark, data_dir))
+    fact = fact_trips_plan(RawTables(spark, data_dir), pickup_from=f"{min_year}-01-01")
     return quarterly_revenue_growth_literal_of(fact, min_year)
 
 
 def quarterly_growth_ranking(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
-    fact = fact_trips_plan(RawTables(spark, data_dir))
-    return quarterly_growth_ranking_of(quarterly_revenue_growth_of(fact), year)
+    fact = fact_trips_plan(RawTables(spark, data_dir), pickup_from=f"{year - 1}-01-01")
+    return quarterly_growth_ranking_of(quarterly_revenue_growth_of(fact, year - 1), year)
 
 
 def monthly_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
