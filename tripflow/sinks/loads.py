@@ -16,6 +16,7 @@ from typing import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripflow.operators.ordered import with_neighbors
 from tripflow.operators.relational import first_per_key
 
 
@@ -257,27 +258,30 @@ def upsert_by_key(spark: SparkSession, target: str, incoming: DataFrame, keys: S
 
 
 def snapshot_versions(
-    df: DataFrame, key: str, ts: str, tracked: Sequence[str]
+    df: DataFrame, key: str, ts: str, tracked: Sequence[str], blocks: int | None = None
 ) -> DataFrame:
     """Version rows per key: a row starts a version when a tracked value changes.
 
-    Exact repeats are dropped first (a map-side combined aggregate), so the
-    per-key window sees each distinct state once. NULL equals NULL and lists
-    compare element by element. ``valid_to`` is the next version's start.
+    Exact repeats are dropped first (a map-side combined aggregate). Each
+    remaining row is compared with the previous row of its key in time order
+    (NULL equals NULL, lists compare element by element), and ``valid_to`` is
+    the next version's start. Neighbours come from
+    :func:`tripflow.operators.ordered.with_neighbors`, so a key with a very
+    long history is spread over several tasks instead of one.
     """
+    order = [ts, *tracked]
     distinct = df.select(key, ts, *tracked).dropDuplicates([key, ts, *tracked])
-    w = Window.partitionBy(key).orderBy(F.col(ts), *[F.col(c).asc_nulls_first() for c in tracked])
+    nb = with_neighbors(distinct, key, order, list(tracked), blocks)
     same = None
     for c in tracked:
-        term = F.col(c).eqNullSafe(F.lag(c).over(w))
+        term = F.col(c).eqNullSafe(F.col(f"prev_{c}"))
         same = term if same is None else same & term
-    changed = F.lag(ts).over(w).isNull() | ~same
-    versions = distinct.withColumn("_changed", changed).where("_changed").drop("_changed")
-    wv = Window.partitionBy(key).orderBy(ts)
-    return versions.select(
+    versions = nb.where(~F.col("has_prev") | ~same).select(key, ts, *tracked)
+    bounded = with_neighbors(versions, key, order, [ts], blocks)
+    return bounded.select(
         key,
         F.col(ts).alias("valid_from"),
-        F.lead(ts).over(wv).alias("valid_to"),
+        F.col(f"next_{ts}").alias("valid_to"),
         *tracked,
     )
 

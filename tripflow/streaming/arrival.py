@@ -22,19 +22,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.session import shared_dir
+from tripflow.session import ensure_checkpoint_dir
 from tripflow.sources.tables import table_path
 from tripflow.streaming.decode import DECODED_PROBE_SQL, decode_probe
 
 ARRIVAL_ORDER = ("publish_time", "msg_offset")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Use the configured checkpoint folder; name one under the shared folder if none is set."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
-
-
 def prior_max(
     df: DataFrame, value: str, order=ARRIVAL_ORDER, blocks: int | None = None, out: str = "prior_max"
 ) -> DataFrame:
