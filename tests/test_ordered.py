@@ -54,3 +54,44 @@ def test_snapshot_versions_do_not_depend_on_blocks(spark):
     expected_starts = [t for (k, t), (has_prev, pv, _, _) in sorted(brute_force(rows).items())
                        if k == "hot" and (not has_prev or pv != dict(((kk, tt), vv) for kk, tt, vv in rows)[(k, t)])]
     assert [r[1] for r in hot] == expected_starts
+
+
+def brute_force_sessions(events, gap):
+    by_key = {}
+    for a, b, t in events:
+        by_key.setdefault((a, b), []).append(t)
+    out = set()
+    for (a, b), times in by_key.items():
+        times.sort()
+        start = prev = times[0]
+        n = 1
+        for t in times[1:]:
+            if t - prev > gap:
+                out.add((a, b, start, prev + gap, n))
+                start, n = t, 0
+            prev = t
+            n += 1
+        out.add((a, b, start, prev + gap, n))
+    return out
+
+
+@pytest.mark.parametrize("blocks", [1, 4, 9])
+def test_sessionize_matches_brute_force_with_a_hot_pair(spark, blocks):
+    import datetime as dt
+
+    from tripflow.operators.ordered import sessionize
+
+    rng = random.Random(3)
+    base = dt.datetime(2019, 10, 1)
+    # One frequent pair with gaps around the 300 s limit, and many rare pairs.
+    events = [(1, 2, base + dt.timedelta(seconds=s)) for s in sorted(rng.sample(range(0, 200000), 600))]
+    events += [(1, 2, base + dt.timedelta(seconds=s)) for s in (250000, 250300, 250601)]
+    events += [(i, i + 1, base + dt.timedelta(seconds=rng.randint(0, 5000))) for i in range(3, 40) for _ in range(3)]
+    events += [(1, 2, events[5][2])]  # a redelivered event at an existing time
+    rows = [(a, b, t, i) for i, (a, b, t) in enumerate(events)]
+    df = spark.createDataFrame(rows, "a int, b int, t timestamp, o long")
+    got = {
+        (r.a, r.b, r.session_start, r.session_end, r.events)
+        for r in sessionize(df, ["a", "b"], "t", 300, "o", blocks=blocks).collect()
+    }
+    assert got == brute_force_sessions(events, dt.timedelta(seconds=300))

@@ -26,13 +26,14 @@ def with_neighbors(
     order: Sequence[str],
     cols: Sequence[str],
     blocks: int | None = None,
+    keep_block: bool = False,
 ) -> DataFrame:
     """Add ``prev_<c>`` and ``next_<c>`` for each ``c`` in ``cols``, plus
     ``has_prev`` and ``has_next``: the values of the previous and next row of
     the same ``key`` in ``order`` (which must be unique within a key).
 
     Block ids are pinned with a reliable checkpoint, so a lost executor
-    recomputes the same blocks.
+    recomputes the same blocks; ``keep_block`` keeps them as ``_block``.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -62,6 +63,7 @@ def with_neighbors(
     edge_next = F.col("_in_next").isNull() & (F.col("_edge_next.k") == F.col(key))
     out = marked.select(
         *df.columns,
+        *([BLOCK] if keep_block else []),
         (F.col("_in_prev").isNotNull() | F.coalesce(edge_prev, F.lit(False))).alias("has_prev"),
         (F.col("_in_next").isNotNull() | F.coalesce(edge_next, F.lit(False))).alias("has_next"),
         *[
@@ -78,3 +80,57 @@ def with_neighbors(
         ],
     )
     return out
+
+
+def sessionize(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    gap_seconds: int,
+    tiebreak: str | None = None,
+    blocks: int | None = None,
+) -> DataFrame:
+    """Sessions per key: events at most ``gap_seconds`` apart share a session.
+
+    Returns the key columns, ``session_start`` (first event), ``session_end``
+    (last event plus the gap) and ``events``. A row starts a session when it
+    has no earlier row of its key or the gap to the previous one is larger
+    than ``gap_seconds``. Session numbers are running counts of those starts:
+    inside each block, plus the starts of the key in earlier blocks (a small
+    table with one row per block and key). The final count is a plain
+    aggregation, so neither a frequent key nor a long session is held in one
+    task. ``tiebreak`` orders events with equal times (equal times never
+    start a session, so without one any order of them gives the same result).
+    """
+    tiebreak = tiebreak or time_col
+    keyed = df.select(F.struct(*keys).alias("_key"), *dict.fromkeys([time_col, tiebreak]))
+    nb = with_neighbors(keyed, "_key", [time_col, tiebreak], [time_col], blocks, keep_block=True)
+    gap_us = int(gap_seconds) * 1_000_000
+    starts = ~F.col("has_prev") | (
+        F.unix_micros(time_col) - F.unix_micros(f"prev_{time_col}") > F.lit(gap_us)
+    )
+    flagged = nb.withColumn("_new", starts.cast("long"))
+    running = Window.partitionBy(BLOCK, "_key").orderBy(time_col, tiebreak).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    local = flagged.withColumn("_local", F.sum("_new").over(running))
+    earlier = Window.partitionBy("_key").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        flagged.groupBy(BLOCK, "_key")
+        .agg(F.sum("_new").alias("_starts"))
+        .select(BLOCK, "_key", F.coalesce(F.sum("_starts").over(earlier), F.lit(0)).alias("_offset"))
+    )
+    numbered = local.join(offsets, [BLOCK, "_key"], "inner").withColumn(
+        "_session", F.col("_local") + F.col("_offset")
+    )
+    sessions = numbered.groupBy("_key", "_session").agg(
+        F.min(time_col).alias("session_start"),
+        F.max(time_col).alias("_last"),
+        F.count(F.lit(1)).alias("events"),
+    )
+    return sessions.select(
+        *[F.col(f"_key.{k}").alias(k) for k in keys],
+        "session_start",
+        F.timestamp_micros(F.unix_micros("_last") + F.lit(gap_us)).alias("session_end"),
+        "events",
+    )
