@@ -58,7 +58,7 @@ def with_neighbors(
         F.lead(F.lit(True)).over(w).alias("_in_next"),
         *[F.lag(c).over(w).alias(f"_lag_{i}") for i, c in enumerate(cols)],
         *[F.lead(c).over(w).alias(f"_lead_{i}") for i, c in enumerate(cols)],
-    ).join(F.broadcast(edges), BLOCK, "left")
+    ).join(F.broadcast(edges), BLOCK, "left")  # one row per block
     edge_prev = F.col("_in_prev").isNull() & (F.col("_edge_prev.k") == F.col(key))
     edge_next = F.col("_in_next").isNull() & (F.col("_edge_next.k") == F.col(key))
     out = marked.select(

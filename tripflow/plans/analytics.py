@@ -60,6 +60,7 @@ def distance_band_counts_of(green: DataFrame, start: str, end: str) -> DataFrame
         .agg(F.count(F.lit(1)).alias("trips"))
     )
     bands = green.sparkSession.createDataFrame([(b,) for b in DISTANCE_BANDS], "band string")
+    # At most five rows, one per band.
     return bands.join(F.broadcast(counts), "band", "left").select(
         "band", F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips")
     )
@@ -103,6 +104,7 @@ def largest_tip_dropoff_zone_of(
     joined back by value, so no step gathers the trips in one place.
     """
     z = bounded_broadcast(zones.select("locationid", "zone"))
+    # The named zone and its ids are subsets of the zone lookup, bounded above.
     ids = z.join(F.broadcast(pickup_zone.select("zone").distinct()), "zone", "left_semi")
     candidates = (
         green.where(text_time_range("lpep_pickup_datetime", start, end))
@@ -113,6 +115,7 @@ def largest_tip_dropoff_zone_of(
         "left_semi",
     )
     top = candidates.agg(F.max("tip_amount").alias("_m")).where(F.col("_m").isNotNull())
+    # ``top`` is a one-row aggregate.
     best = candidates.join(F.broadcast(top), F.col("tip_amount") == F.col("_m"), "inner")
     return (
         best.join(z, best["DOLocationID"] == z["locationid"], "left")
@@ -152,6 +155,7 @@ def least_frequent_pickup_zone_of(yellow: DataFrame, zones: DataFrame) -> DataFr
         .agg(F.count(F.lit(1)).alias("trips"))
     )
     fewest = counts.agg(F.min("trips").alias("_min"))
+    # ``fewest`` is a one-row aggregate.
     return counts.join(F.broadcast(fewest), F.col("trips") == F.col("_min"), "inner").select(
         "zone", "trips"
     )

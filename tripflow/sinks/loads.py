@@ -116,6 +116,7 @@ class CursorLoad:
         target = read_if_exists(spark, self.target)
         if target is None:
             return floor
+        # ``floor`` is a one-row aggregate.
         newer = target.join(F.broadcast(floor), F.col(self.cursor) >= F.col("_last"), "left_semi")
         return floor.unionByName(newer.select(F.col(self.cursor).alias("_last"))).agg(
             F.max("_last").alias("_last")
@@ -123,7 +124,7 @@ class CursorLoad:
 
     def run(self, spark: SparkSession, batch: DataFrame) -> int:
         """Load one run's rows; returns the number of rows appended."""
-        last = F.broadcast(self.last(spark))
+        last = F.broadcast(self.last(spark))  # one row
         fresh = (
             batch.where(F.col(self.cursor).isNotNull())
             .join(last, F.col(self.cursor) >= F.col("_last"), "inner")

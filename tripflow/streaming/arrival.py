@@ -51,6 +51,7 @@ def prior_max(
     )
     within = blocked.withColumn("_in_block", F.max(value).over(earlier_rows))
     return (
+        # One row per block: bounded by the block count, not the data.
         within.join(F.broadcast(block_prefix), "_block", "inner")
         .withColumn(out, F.greatest("_before_block", "_in_block"))
         .drop("_block", "_before_block", "_in_block")
