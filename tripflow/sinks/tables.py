@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def qualified(spark, name: str) -> str:
+    """``name`` in the current catalog and database, so a temporary view of the
+    same name never shadows the table."""
+    return f"`{spark.catalog.currentCatalog()}`.`{spark.catalog.currentDatabase()}`.`{name}`"
+
+
 def as_view(df: DataFrame, name: str) -> DataFrame:
     df.createOrReplaceTempView(name)
     return df
@@ -12,19 +18,21 @@ def as_view(df: DataFrame, name: str) -> DataFrame:
 
 def as_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Create or replace the catalog table ``name`` from ``df`` and read it back."""
+    spark = df.sparkSession
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    writer.saveAsTable(qualified(spark, name))
+    return spark.table(qualified(spark, name))
 
 
 def empty_like(df: DataFrame, name: str) -> None:
     """Create table ``name`` with the schema of ``df`` and no rows."""
-    df.limit(0).write.mode("overwrite").format("parquet").saveAsTable(name)
+    df.limit(0).write.mode("overwrite").format("parquet").saveAsTable(qualified(df.sparkSession, name))
 
 
 def insert_into(df: DataFrame, name: str) -> None:
     """Append ``df`` to an existing table, matching columns by name."""
-    target = df.sparkSession.table(name).columns
-    df.select(*target).write.insertInto(name)
+    spark = df.sparkSession
+    target = spark.table(qualified(spark, name)).columns
+    df.select(*target).write.insertInto(qualified(spark, name))
