@@ -273,3 +273,38 @@ SELECT record_hash, extracted_at AS valid_from,
        passengers
 FROM v
 """
+
+COLUMN_NAME_NORMALIZATION_SQL = r"""
+SELECT column_name AS original_name,
+       lower(regexp_replace(regexp_replace(column_name, '([a-z0-9])([A-Z])', '\1_\2', 'g'),
+                            '([A-Z])([A-Z][a-z])', '\1_\2', 'g')) AS normalized_name
+FROM (DESCRIBE api_rides)
+"""
+
+# The text columns of the API ride records.
+API_TEXT_COLUMNS = (
+    "Payment_Type",
+    "Rate_Code",
+    "Trip_Dropoff_DateTime",
+    "Trip_Pickup_DateTime",
+    "store_and_forward",
+    "vendor_name",
+)
+
+
+def _detect_sql(c: str) -> str:
+    n = f"count({c})"
+    return f"""
+    SELECT '{c}' AS column_name,
+           CASE WHEN {n} = 0 THEN 'null'
+                WHEN count(*) FILTER (WHERE try_strptime({c}, '%Y-%m-%d %H:%M:%S') IS NOT NULL) = {n} THEN 'timestamp'
+                WHEN count(*) FILTER (WHERE regexp_full_match({c}, '[+-]?[0-9]+')) = {n} THEN 'bigint'
+                WHEN count(*) FILTER (WHERE regexp_full_match({c}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')) = {n}
+                     THEN 'double'
+                WHEN count(*) FILTER (WHERE lower({c}) IN ('true', 'false')) = {n} THEN 'boolean'
+                ELSE 'string' END AS detected_type,
+           {n} AS non_null
+    FROM api_rides"""
+
+
+TEXT_TYPE_DETECTION_SQL = " UNION ALL ".join(_detect_sql(c) for c in API_TEXT_COLUMNS)
