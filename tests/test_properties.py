@@ -374,3 +374,18 @@ def test_raw_time_windows_reach_the_parquet_scan(spark, data_dir):
     assert "LessThan(tpep_pickup_datetime,2020-01-16 00:00:00)" in plan
     growth = _plan(marts.quarterly_revenue_growth_literal(spark, data_dir))
     assert "GreaterThanOrEqual(lpep_pickup_datetime,2019-01-01 00:00:00)" in growth
+
+
+def test_model_plans_broadcast_zones_and_stay_in_the_jvm(spark, data_dir):
+    tables = RawTables(spark, data_dir)
+    dim_fhv = _plan(marts.dim_fhv_trips_plan(tables))
+    assert dim_fhv.count("BroadcastHashJoin") == 2
+    fact = marts.fact_trips_plan(tables)
+    for mart in (
+        marts.monthly_zone_revenue_of(fact),
+        marts.monthly_fare_percentiles_of(fact),
+        marts.quarterly_revenue_growth_of(fact),
+        marts.fhv_travel_time_p90_of(marts.dim_fhv_trips_plan(tables)),
+    ):
+        plan = _plan(mart)
+        assert "EvalPython" not in plan and "SortMergeJoin" not in plan

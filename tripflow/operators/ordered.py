@@ -27,13 +27,15 @@ def with_neighbors(
     cols: Sequence[str],
     blocks: int | None = None,
     keep_block: bool = False,
+    with_next: bool = True,
 ) -> DataFrame:
     """Add ``prev_<c>`` and ``next_<c>`` for each ``c`` in ``cols``, plus
     ``has_prev`` and ``has_next``: the values of the previous and next row of
     the same ``key`` in ``order`` (which must be unique within a key).
 
     Block ids are pinned with a reliable checkpoint, so a lost executor
-    recomputes the same blocks; ``keep_block`` keeps them as ``_block``.
+    recomputes the same blocks; ``keep_block`` keeps them as ``_block``, and
+    ``with_next=False`` leaves out the next-row columns.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -52,34 +54,41 @@ def with_neighbors(
         F.first("_first", ignorenulls=True).over(after).alias("_edge_next"),
     )
     w = Window.partitionBy(BLOCK, key).orderBy(*order)
+    following = (
+        [F.lead(F.lit(True)).over(w).alias("_in_next")]
+        + [F.lead(c).over(w).alias(f"_lead_{i}") for i, c in enumerate(cols)]
+        if with_next
+        else []
+    )
     marked = ranged.select(
         "*",
         F.lag(F.lit(True)).over(w).alias("_in_prev"),
-        F.lead(F.lit(True)).over(w).alias("_in_next"),
         *[F.lag(c).over(w).alias(f"_lag_{i}") for i, c in enumerate(cols)],
-        *[F.lead(c).over(w).alias(f"_lead_{i}") for i, c in enumerate(cols)],
+        *following,
     ).join(F.broadcast(edges), BLOCK, "left")  # one row per block
     edge_prev = F.col("_in_prev").isNull() & (F.col("_edge_prev.k") == F.col(key))
-    edge_next = F.col("_in_next").isNull() & (F.col("_edge_next.k") == F.col(key))
-    out = marked.select(
-        *df.columns,
-        *([BLOCK] if keep_block else []),
+    previous = [
         (F.col("_in_prev").isNotNull() | F.coalesce(edge_prev, F.lit(False))).alias("has_prev"),
-        (F.col("_in_next").isNotNull() | F.coalesce(edge_next, F.lit(False))).alias("has_next"),
         *[
             F.when(F.col("_in_prev").isNotNull(), F.col(f"_lag_{i}"))
             .when(edge_prev, F.col(f"_edge_prev.v_{i}"))
             .alias(f"prev_{c}")
             for i, c in enumerate(cols)
         ],
-        *[
-            F.when(F.col("_in_next").isNotNull(), F.col(f"_lead_{i}"))
-            .when(edge_next, F.col(f"_edge_next.v_{i}"))
-            .alias(f"next_{c}")
-            for i, c in enumerate(cols)
-        ],
-    )
-    return out
+    ]
+    nxt = []
+    if with_next:
+        edge_next = F.col("_in_next").isNull() & (F.col("_edge_next.k") == F.col(key))
+        nxt = [
+            (F.col("_in_next").isNotNull() | F.coalesce(edge_next, F.lit(False))).alias("has_next"),
+            *[
+                F.when(F.col("_in_next").isNotNull(), F.col(f"_lead_{i}"))
+                .when(edge_next, F.col(f"_edge_next.v_{i}"))
+                .alias(f"next_{c}")
+                for i, c in enumerate(cols)
+            ],
+        ]
+    return marked.select(*df.columns, *([BLOCK] if keep_block else []), *previous, *nxt)
 
 
 def sessionize(
@@ -104,7 +113,7 @@ def sessionize(
     """
     tiebreak = tiebreak or time_col
     keyed = df.select(F.struct(*keys).alias("_key"), *dict.fromkeys([time_col, tiebreak]))
-    nb = with_neighbors(keyed, "_key", [time_col, tiebreak], [time_col], blocks, keep_block=True)
+    nb = with_neighbors(keyed, "_key", [time_col, tiebreak], [time_col], blocks, keep_block=True, with_next=False)
     gap_us = int(gap_seconds) * 1_000_000
     starts = ~F.col("has_prev") | (
         F.unix_micros(time_col) - F.unix_micros(f"prev_{time_col}") > F.lit(gap_us)
