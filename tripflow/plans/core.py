@@ -129,18 +129,21 @@ def build_dim_fhv_trips(stg_fhv: DataFrame, dim_zones: DataFrame) -> DataFrame:
 # --- plans over raw tables -------------------------------------------------
 
 
-def fact_trips_plan(tables: RawTables, pickup_from: str | None = None) -> DataFrame:
+def fact_trips_plan(
+    tables: RawTables, pickup_from: str | None = None, pickup_until: str | None = None
+) -> DataFrame:
     """The trip fact from the raw tables.
 
-    ``pickup_from`` keeps only trips picked up at or after it. The pickup
-    text is part of the deduplication key, so the bound is applied to the raw
-    rows (as a text range the Parquet scan can use) before staging, which
-    keeps or drops whole key groups and changes no surviving row.
+    ``pickup_from`` and ``pickup_until`` keep only trips picked up in
+    [pickup_from, pickup_until). The pickup text is part of the deduplication
+    key, so the bounds are applied to the raw rows (as text ranges the
+    Parquet scan can use) before staging, which keeps or drops whole key
+    groups and changes no surviving row.
     """
     green, yellow = tables.green(), tables.yellow()
-    if pickup_from is not None:
-        green = green.where(text_time_range("lpep_pickup_datetime", start=pickup_from))
-        yellow = yellow.where(text_time_range("tpep_pickup_datetime", start=pickup_from))
+    if pickup_from is not None or pickup_until is not None:
+        green = green.where(text_time_range("lpep_pickup_datetime", pickup_from, pickup_until))
+        yellow = yellow.where(text_time_range("tpep_pickup_datetime", pickup_from, pickup_until))
     return build_fact_trips(
         stage_cab_trips(green, "green"),
         stage_cab_trips(yellow, "yellow"),
@@ -148,8 +151,14 @@ def fact_trips_plan(tables: RawTables, pickup_from: str | None = None) -> DataFr
     )
 
 
-def dim_fhv_trips_plan(tables: RawTables) -> DataFrame:
-    return build_dim_fhv_trips(stage_fhv_trips(tables.fhv()), build_dim_zones(tables.zones()))
+def dim_fhv_trips_plan(
+    tables: RawTables, pickup_from: str | None = None, pickup_until: str | None = None
+) -> DataFrame:
+    """The for-hire trip table, optionally only pickups in [pickup_from, pickup_until)."""
+    fhv = tables.fhv()
+    if pickup_from is not None or pickup_until is not None:
+        fhv = fhv.where(text_time_range("pickup_datetime", pickup_from, pickup_until))
+    return build_dim_fhv_trips(stage_fhv_trips(fhv), build_dim_zones(tables.zones()))
 
 
 def dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:

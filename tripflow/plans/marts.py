@@ -377,6 +377,12 @@ def hourly_demand_profile_of(fact: DataFrame) -> DataFrame:
 # --- jobs over raw tables --------------------------------------------------
 
 
+def month_bounds(year: int, month: int) -> tuple[str, str]:
+    """First days of the month and of the next month, as 'YYYY-MM-DD'."""
+    nxt = (year + 1, 1) if month == 12 else (year, month + 1)
+    return f"{year:04d}-{month:02d}-01", f"{nxt[0]:04d}-{nxt[1]:02d}-01"
+
+
 def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per pickup zone and service, written as a table."""
     fact = fact_trips_plan(RawTables(spark, data_dir))
@@ -421,7 +427,8 @@ def month_fare_percentiles(
     spark: SparkSession, data_dir: str, year: int = 2020, month: int = 4
 ) -> DataFrame:
     """Fare percentiles of each service for one month."""
-    fact = fact_trips_plan(RawTables(spark, data_dir))
+    start, end = month_bounds(year, month)
+    fact = fact_trips_plan(RawTables(spark, data_dir), pickup_from=start, pickup_until=end)
     return (
         monthly_fare_percentiles_of(fact)
         .where((F.col("year") == year) & (F.col("month") == month))
@@ -454,7 +461,8 @@ def slowest_dropoff_zones(
         names = tables.zones().where(F.col("locationid").isin(*DEFAULT_SLOW_ZONE_IDS)).select("zone")
     else:
         names = spark.createDataFrame([(z,) for z in pickup_zones], "zone string")
-    travel = fhv_travel_time_p90_of(dim_fhv_trips_plan(tables))
+    start, end = month_bounds(year, month)
+    travel = fhv_travel_time_p90_of(dim_fhv_trips_plan(tables, pickup_from=start, pickup_until=end))
     return slowest_dropoff_zones_of(travel, names, year, month)
 
 
