@@ -37,6 +37,7 @@ CASES = [
     ("zone_pair_monthly_flows", marts.zone_pair_monthly_flows, marts.ZONE_PAIR_MONTHLY_FLOWS_SQL),
     ("tip_rate_by_payment", marts.tip_rate_by_payment, marts.TIP_RATE_BY_PAYMENT_SQL),
     ("hourly_demand_profile", marts.hourly_demand_profile, marts.HOURLY_DEMAND_PROFILE_SQL),
+    ("fhv_base_monthly_activity", marts.fhv_base_monthly_activity, marts.FHV_BASE_MONTHLY_ACTIVITY_SQL),
 ]
 
 

@@ -15,6 +15,7 @@ from tripflow.functions.casts import MONEY, whole_seconds_between
 from tripflow.functions.expressions import growth_percent, month_start, quarter_label
 from tripflow.operators.relational import bounded_broadcast, top_n_per_group
 from tripflow.plans.core import DIM_FHV_TRIPS_SQL, FACT_TRIPS_SQL, dim_fhv_trips_plan, fact_trips_plan
+from tripflow.plans.staging import STG_FHV_TRIPS_SQL, stage_fhv_trips
 from tripflow.sinks.tables import as_table
 from tripflow.sources.tables import RawTables
 
@@ -374,6 +375,29 @@ def hourly_demand_profile_of(fact: DataFrame) -> DataFrame:
     )
 
 
+def fhv_base_monthly_activity_of(stg_fhv: DataFrame) -> DataFrame:
+    """Monthly for-hire trips per dispatching base, with base numbers normalized.
+
+    Base numbers arrive in any case and padded with spaces; they are
+    trimmed and upper-cased here (the staged rows keep them as sent).
+    shared_trips counts trips flagged as shared rides (sr_flag '1').
+    """
+    base = F.upper(F.trim("dispatching_base_num"))
+    return (
+        stg_fhv.where(F.col("pickup_datetime").isNotNull())
+        .groupBy(
+            base.alias("base"),
+            F.year("pickup_datetime").cast("int").alias("year"),
+            F.month("pickup_datetime").cast("int").alias("month"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count_if(F.col("sr_flag") == "1").cast("bigint").alias("shared_trips"),
+            F.count("pickup_locationid").alias("trips_with_pickup_zone"),
+        )
+    )
+
+
 # --- jobs over raw tables --------------------------------------------------
 
 
@@ -475,6 +499,11 @@ def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return borough_flow_matrix_of(fact_trips_plan(RawTables(spark, data_dir)))
 
 
+def fhv_base_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips per normalized dispatching base over the staged for-hire trips."""
+    return fhv_base_monthly_activity_of(stage_fhv_trips(RawTables(spark, data_dir).fhv()))
+
+
 def tip_rate_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     return tip_rate_by_payment_of(fact_trips_plan(RawTables(spark, data_dir)))
 
@@ -673,3 +702,15 @@ FROM ({FACT_TRIPS_SQL}) AS f
 WHERE pickup_datetime IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+FHV_BASE_MONTHLY_ACTIVITY_SQL = f"""
+SELECT upper(trim(dispatching_base_num)) AS base,
+       CAST(year(pickup_datetime) AS INTEGER) AS year,
+       CAST(month(pickup_datetime) AS INTEGER) AS month,
+       count(*) AS trips,
+       count(*) FILTER (WHERE sr_flag = '1') AS shared_trips,
+       count(*) FILTER (WHERE pickup_locationid IS NOT NULL) AS trips_with_pickup_zone
+FROM ({STG_FHV_TRIPS_SQL}) AS f
+WHERE pickup_datetime IS NOT NULL
+GROUP BY 1, 2, 3
+"""
