@@ -389,3 +389,30 @@ def test_model_plans_broadcast_zones_and_stay_in_the_jvm(spark, data_dir):
     ):
         plan = _plan(mart)
         assert "EvalPython" not in plan and "SortMergeJoin" not in plan
+
+
+def test_minute_counts_restart_neither_loses_nor_double_counts(spark, data_dir, tmp_path):
+    from tripflow.streaming.jobs import file_messages, stream_minute_counts
+
+    probe = RawTables(spark, data_dir).probe_messages()
+    n = probe.count()
+    # Four files in arrival order; a 10-minute delay exceeds the data's lateness,
+    # so no event is dropped and every count must come out exactly once.
+    parts = [probe.where((F.col("msg_offset") >= i * n // 4) & (F.col("msg_offset") < (i + 1) * n // 4)) for i in range(3)]
+    parts.append(probe.where(F.col("msg_offset") >= 3 * n // 4))
+
+    def land(folder, indexes):
+        for i in indexes:
+            parts[i].coalesce(1).write.mode("overwrite").parquet(f"{folder}/probe_messages.parquet/file={i}")
+
+    folder, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    land(folder, range(2))
+
+    def source():
+        return file_messages(spark, folder, "probe_messages", max_files_per_trigger=1)
+
+    stream_minute_counts(spark, folder, root=out, delay="10 minutes", source=source())
+    land(folder, range(2, 4))
+    resumed = stream_minute_counts(spark, folder, root=out, delay="10 minutes", source=source())
+    once = stream_minute_counts(spark, data_dir, root=str(tmp_path / "once"), delay="10 minutes")
+    assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
