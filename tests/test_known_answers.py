@@ -23,6 +23,7 @@ from tripflow.plans.staging import stage_cab_trips
 from tripflow.streaming.arrival import drop_late_counts, late_side_output, with_watermark
 from tripflow.streaming.jobs import trip_sessions_of
 
+# Made-up raw green trips for the tests below.
 GREEN_DDL = (
     "VendorID int, lpep_pickup_datetime string, lpep_dropoff_datetime string, store_and_fwd_flag string, "
     "RatecodeID int, PULocationID int, DOLocationID int, passenger_count int, trip_distance double, "

@@ -32,6 +32,7 @@ def _next_day(day: str) -> str:
     return str(dt.date.fromisoformat(str(day)) + dt.timedelta(days=1))
 
 
+# Trip distance bands in miles: <=1, (1,3], (3,7], (7,10], >10.
 DISTANCE_BANDS = ("0-1", "1-3", "3-7", "7-10", "10+")
 
 
@@ -265,6 +266,7 @@ def busy_pickup_zones_day(
     return busy_pickup_zones_day_of(t.green(), t.zones(), day, min_total)
 
 
+# Default pickup zone of the largest-tip question, by location id.
 DEFAULT_TIP_ZONE_ID = 74
 
 

@@ -30,6 +30,7 @@ REVENUE_PARTS = (
     ("total_amount", "total_amount"),
 )
 
+# Fare percentiles reported per service and month, and the payment types that count as paid.
 FARE_PERCENTILES = (0.97, 0.95, 0.90)
 PAID_DESCRIPTIONS = ("Cash", "Credit card")
 
@@ -469,6 +470,7 @@ def approx_fhv_travel_time_p90(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_fhv_travel_time_p90_of(dim_fhv_trips_plan(RawTables(spark, data_dir)))
 
 
+# Default pickup zones of the slowest-dropoff report, by location id.
 DEFAULT_SLOW_ZONE_IDS = (132, 138, 161)
 
 
