@@ -306,6 +306,32 @@ def trips_on_day_sql(spark: SparkSession, data_dir: str, day: str = "2020-01-15"
     )
 
 
+def longest_trip_hours_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest yellow trip in hours, written in Spark SQL over a temporary view."""
+    RawTables(spark, data_dir).yellow().createOrReplaceTempView("yellow_trips_raw")
+    return spark.sql(
+        "SELECT CAST(max((unix_timestamp(try_to_timestamp(tpep_dropoff_datetime, 'yyyy-MM-dd HH:mm:ss')) "
+        "- unix_timestamp(try_to_timestamp(tpep_pickup_datetime, 'yyyy-MM-dd HH:mm:ss'))) / 3600.0) AS DOUBLE) "
+        "AS max_hours FROM yellow_trips_raw"
+    )
+
+
+def least_frequent_pickup_zone_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least frequent pickup zone name, written in Spark SQL with a broadcast hint."""
+    tables = RawTables(spark, data_dir)
+    tables.yellow().createOrReplaceTempView("yellow_trips_raw")
+    tables.zones().createOrReplaceTempView("zones_raw")
+    return spark.sql(
+        """
+        WITH counts AS (
+            SELECT /*+ BROADCAST(z) */ z.zone, count(*) AS trips
+            FROM yellow_trips_raw AS y JOIN zones_raw AS z ON y.PULocationID = z.locationid
+            GROUP BY z.zone)
+        SELECT zone, trips FROM counts WHERE trips = (SELECT min(trips) FROM counts)
+        """
+    )
+
+
 def longest_trip_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return longest_trip_hours_of(RawTables(spark, data_dir).yellow())
 
