@@ -205,10 +205,11 @@ def test_live_sessions_job_emits_closed_sessions_of_the_batch_answer(spark, data
     root = scratch()
     jobs.run_trip_sessions_stream(spark, data_dir, root)
     streamed = {tuple(r) for r in read_sink(spark, f"{root}/sessions").collect()}
-    batch = {tuple(r) for r in jobs.longest_streaks_of(jobs.stream_trip_sessions(spark, data_dir, root=scratch())).collect()}
-    everything = {tuple(r) for r in jobs.stream_trip_sessions(spark, data_dir, root=scratch()).collect()}
-    assert streamed and streamed <= everything
-    assert batch <= everything
+    everything = {tuple(r) for r in jobs.trip_sessions_backfill(spark, data_dir, root=scratch()).collect()}
+    assert streamed and streamed < everything
+    # Closing the sessions left open in the state completes the answer.
+    jobs.close_open_sessions(spark, root)
+    assert {tuple(r) for r in read_sink(spark, f"{root}/sessions").collect()} == everything
 
 
 # --- nested documents and masking --------------------------------------------
