@@ -218,6 +218,7 @@ def incremental_cursor_load(
     rides = api_rides_landed(RawTables(spark, data_dir).read(API_RIDES))
     data_columns = [c for c in rides.columns if c not in ("_cursor", "fetched_at")]
     load = CursorLoad(f"{root}/rides", f"{root}/_cursor_state", "_cursor", data_columns, initial_value)
+    # One value per fetch run (a run every few days), loaded in order as the cursor requires.
     runs = [r.fetched_at for r in rides.select("fetched_at").distinct().orderBy("fetched_at").collect()]
     for run in runs:
         load.run(spark, rides.where(F.col("fetched_at") == F.lit(run)))

@@ -179,6 +179,7 @@ def rewrite_touched_partitions(
     overwrite. Partitions not touched are neither read nor rewritten.
     """
     inc = incoming.withColumn(SINK_PARTITION, partition)
+    # One value per partition the incoming rows touch (days or key buckets).
     touched = [r[0] for r in inc.select(SINK_PARTITION).distinct().collect()]
     if not touched:
         return
