@@ -26,9 +26,14 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", app: str = "tripflow", **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the library's settings plus ``conf``."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = "local[*]", app: str = "tripflow", **conf: str) -> SparkSession:
+    """Create (or reuse) a session with the library's settings plus ``conf``.
+
+    ``master=None`` leaves the master to ``spark-submit`` or the cluster's defaults.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master is not None:
+        builder = builder.master(master)
     for key, value in {**UTC_SETTINGS, "spark.ui.enabled": "false", **conf}.items():
         builder = builder.config(key, value)
     return use_utc(builder.getOrCreate())
