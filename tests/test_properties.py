@@ -417,3 +417,13 @@ def test_minute_counts_restart_neither_loses_nor_double_counts(spark, data_dir,
     resumed = stream_minute_counts(spark, folder, root=out, delay="10 minutes", source=source())
     once = stream_minute_counts(spark, data_dir, root=str(tmp_path / "once"), delay="10 minutes")
     assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
+
+
+def test_broadcast_falls_back_to_a_shuffle_above_the_bounds(spark, data_dir):
+    from tripflow.operators.relational import bounded_broadcast
+
+    zones = RawTables(spark, data_dir).zones()
+    small = bounded_broadcast(zones)
+    assert "ResolvedHint" in small._jdf.queryExecution().analyzed().toString()
+    big = bounded_broadcast(zones, max_bytes=0, max_rows=10)
+    assert "ResolvedHint" not in big._jdf.queryExecution().analyzed().toString()

@@ -21,16 +21,26 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+BYTE_LIMIT_CONF = "spark.tripflow.broadcast.maxBytes"
+ROW_LIMIT_CONF = "spark.tripflow.broadcast.maxRows"
+
+
 def bounded_broadcast(
-    df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT, max_rows: int = BROADCAST_ROW_LIMIT
+    df: DataFrame, max_bytes: int | None = None, max_rows: int | None = None
 ) -> DataFrame:
     """Mark ``df`` for broadcast only when its size is proven small.
 
     The optimizer's estimate answers without running anything for scans of
     small tables. When it cannot vouch (say, for an aggregate), at most
     ``max_rows + 1`` rows are counted; a side above both bounds is joined
-    with a shuffle instead.
+    with a shuffle instead. The bounds default to the session settings
+    ``spark.tripflow.broadcast.maxBytes`` and ``.maxRows``.
     """
+    conf = df.sparkSession.conf
+    if max_bytes is None:
+        max_bytes = int(conf.get(BYTE_LIMIT_CONF, str(BROADCAST_BYTE_LIMIT)))
+    if max_rows is None:
+        max_rows = int(conf.get(ROW_LIMIT_CONF, str(BROADCAST_ROW_LIMIT)))
     if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     n = df.limit(max_rows + 1).count()
