@@ -34,7 +34,12 @@ def build_session(master: str | None = "local[*]", app: str = "tripflow", **conf
     builder = SparkSession.builder.appName(app)
     if master is not None:
         builder = builder.master(master)
-    for key, value in {**UTC_SETTINGS, "spark.ui.enabled": "false", **conf}.items():
+    startup = {
+        "spark.ui.enabled": "false",
+        # Checkpoints pin block ids of large logs; remove them once unreferenced.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
+    for key, value in {**UTC_SETTINGS, **startup, **conf}.items():
         builder = builder.config(key, value)
     return use_utc(builder.getOrCreate())
 
