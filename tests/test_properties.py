@@ -427,3 +427,21 @@ def test_broadcast_falls_back_to_a_shuffle_above_the_bounds(spark, data_dir):
     assert "ResolvedHint" in small._jdf.queryExecution().analyzed().toString()
     big = bounded_broadcast(zones, max_bytes=0, max_rows=10)
     assert "ResolvedHint" not in big._jdf.queryExecution().analyzed().toString()
+
+
+def test_snapshot_appended_per_load_equals_the_one_shot_history(spark, any_dir):
+    from tripflow.plans.rides import TRACKED
+    from tripflow.sinks.loads import append_snapshot, snapshot_versions
+
+    rides_df = RawTables(spark, any_dir).nested_rides()
+    target = os.path.join(scratch(), "history")
+    runs = [r[0] for r in rides_df.select("extracted_at").distinct().orderBy("extracted_at").collect()]
+    for run in runs[:3]:
+        append_snapshot(spark, target, rides_df.where(F.col("extracted_at") == run), "record_hash", "extracted_at", TRACKED)
+    append_snapshot(
+        spark, target, rides_df.where(F.col("extracted_at") > runs[2]), "record_hash", "extracted_at", TRACKED
+    )
+    got = read_sink(spark, target)
+    want = snapshot_versions(rides_df, "record_hash", "extracted_at", TRACKED)
+    cols = ["record_hash", "valid_from", "valid_to", *TRACKED]
+    assert sorted(map(repr, got.select(*cols).collect())) == sorted(map(repr, want.select(*cols).collect()))

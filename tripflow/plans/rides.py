@@ -16,7 +16,7 @@ from tripflow.operators.nested import (
     source_row_id,
 )
 from tripflow.session import fresh_dir, use_utc
-from tripflow.sinks.loads import CursorLoad, insert_new_keys, merge_by_key, snapshot_versions
+from tripflow.sinks.loads import CursorLoad, append_snapshot, insert_new_keys, merge_by_key
 from tripflow.sinks.tables import as_table
 from tripflow.sources.tables import API_RIDES, NESTED_RIDES, RawTables, table_path
 
@@ -168,11 +168,17 @@ def ride_merge_load(spark: SparkSession, data_dir: str, target: str | None = Non
 TRACKED = ("vendor_name", "time", "coordinates", "passengers")
 
 
-def ride_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Version history of each ride, written as table ``ride_history``."""
+def ride_snapshot_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Version history of each ride, appended load by load under ``target``.
+
+    The stored rides form one load here; each later load passed to
+    :func:`tripflow.sinks.loads.append_snapshot` closes the versions it
+    supersedes and rewrites only the key buckets it touches.
+    """
+    target = target or fresh_dir(spark, "ride_history")
     rides = RawTables(spark, data_dir).nested_rides()
-    versions = snapshot_versions(rides, "record_hash", "extracted_at", TRACKED)
-    out = versions.select(
+    history = append_snapshot(spark, target, rides, "record_hash", "extracted_at", TRACKED)
+    return history.select(
         "record_hash",
         "valid_from",
         "valid_to",
@@ -183,7 +189,6 @@ def ride_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("coordinates.end.lat").alias("coordinates__end__lat"),
         "passengers",
     )
-    return as_table(out, "ride_history")
 
 
 # --- API ride records ------------------------------------------------------

@@ -288,6 +288,36 @@ def snapshot_versions(
     )
 
 
+def append_snapshot(
+    spark: SparkSession,
+    target: str,
+    load: DataFrame,
+    key: str,
+    ts: str,
+    tracked: Sequence[str],
+    buckets: int = 64,
+) -> DataFrame:
+    """Append one load to a snapshot history, closing the versions it supersedes.
+
+    The history (``key``, ``valid_from``, ``valid_to``, tracked columns) is
+    partitioned by a hash bucket of the key; only buckets holding keys of the
+    load are rewritten. Their versions are recomputed from the stored version
+    rows plus the load's rows, which gives the same versions as recomputing
+    from every row ever loaded: rows dropped earlier repeated the state of a
+    stored version.
+    """
+
+    def combine(current: DataFrame | None, inc: DataFrame) -> DataFrame:
+        rows = inc.select(key, F.col(ts).alias("_ts"), *tracked)
+        if current is not None:
+            rows = rows.unionByName(current.select(key, F.col("valid_from").alias("_ts"), *tracked))
+        versions = snapshot_versions(rows, key, "_ts", tracked)
+        return versions.withColumn(SINK_PARTITION, key_bucket(key, buckets))
+
+    rewrite_touched_partitions(spark, target, load, key_bucket(key, buckets), combine)
+    return read_sink(spark, target)
+
+
 # --- schema evolution ------------------------------------------------------
 
 
