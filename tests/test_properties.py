@@ -320,12 +320,15 @@ def test_suite_fails_only_on_error_severity(spark, data_dir):
     assert raise_on_error(warn_only) is warn_only
 
 
-def test_range_predicates_cover_each_value_once():
-    preds = ingest.range_predicates("x", 0, 266, 4)
+@pytest.mark.parametrize("lower,upper,n", [(0, 266, 4), (0, 266, 1), (0, 3, 8), (10, 11, 2), (0, 1000, 7)])
+def test_range_predicates_cover_each_value_once(lower, upper, n):
+    preds = ingest.range_predicates("x", lower, upper, n)
     con = duckdb.connect()
-    con.execute("CREATE TABLE t AS SELECT * FROM range(-5, 300) r(x) UNION ALL SELECT NULL")
-    total = sum(con.execute(f"SELECT count(*) FROM t WHERE {p}").fetchone()[0] for p in preds)
-    assert total == con.execute("SELECT count(*) FROM t").fetchone()[0]
+    con.execute("CREATE TABLE t AS SELECT * FROM range(-5, 1100) r(x) UNION ALL SELECT NULL")
+    hits = con.execute(
+        "SELECT count(*) FROM t WHERE (" + ") + 0 + (".join(f"CASE WHEN {p} THEN 1 ELSE 0 END" for p in preds) + ") <> 1"
+    ).fetchone()[0]
+    assert hits == 0
 
 
 def _plan(df) -> str:
