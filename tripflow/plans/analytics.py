@@ -224,8 +224,11 @@ def source_freshness_of(
         (tables.yellow(), "yellow", "tpep_pickup_datetime"),
         (tables.fhv(), "fhv", "pickup_datetime"),
     ]
+    # Pickups after as_of are ignored; the same bound as a text range reaches the scan.
+    until = (dt.datetime.fromisoformat(str(as_of)) + dt.timedelta(seconds=1)).strftime("%Y-%m-%d %H:%M:%S")
     parts = [
-        df.select(F.lit(name).alias("service"), parse_time(col).alias("pickup")) for df, name, col in sources
+        df.where(text_time_range(col, end=until)).select(F.lit(name).alias("service"), parse_time(col).alias("pickup"))
+        for df, name, col in sources
     ]
     stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
     limit = _ts(as_of)
