@@ -448,3 +448,13 @@ def test_snapshot_appended_per_load_equals_the_one_shot_history(spark, any_dir):
     want = snapshot_versions(rides_df, "record_hash", "extracted_at", TRACKED)
     cols = ["record_hash", "valid_from", "valid_to", *TRACKED]
     assert sorted(map(repr, got.select(*cols).collect())) == sorted(map(repr, want.select(*cols).collect()))
+
+
+def test_stream_jobs_on_an_empty_topic_return_no_rows(spark, data_dir, tmp_path):
+    folder = str(tmp_path / "empty")
+    for table in ("trip_messages", "probe_messages"):
+        spark.read.parquet(table_path(data_dir, table)).limit(0).write.parquet(f"{folder}/{table}.parquet")
+    assert jobs.stream_trip_sessions(spark, folder, root=str(tmp_path / "s")).count() == 0
+    assert jobs.stream_trip_copy(spark, folder, root=str(tmp_path / "c")).count() == 0
+    assert jobs.stream_minute_counts(spark, folder, root=str(tmp_path / "m")).count() == 0
+    assert jobs.stream_event_etl(spark, folder, root=str(tmp_path / "e")).count() == 0

@@ -15,6 +15,7 @@ from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripflow.operators.ordered import with_neighbors
 from tripflow.operators.relational import first_per_key
@@ -206,8 +207,13 @@ def rewrite_touched_partitions(
     )
 
 
-def read_sink(spark: SparkSession, target: str) -> DataFrame:
-    """A table written by :func:`rewrite_touched_partitions`, without its partition column."""
+def read_sink(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame:
+    """A table written by :func:`rewrite_touched_partitions`, without its partition column.
+
+    A table that was never written reads as empty with ``schema`` when given.
+    """
+    if schema is not None and not path_exists(spark, target):
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(target).drop(SINK_PARTITION)
 
 
