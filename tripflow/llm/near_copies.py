@@ -150,12 +150,13 @@ def _alike(both: str, size: str, other: str, percent: int) -> Column:
 def _left_over(compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs that can still be alike: one class outside its pivot's group, and another class.
 
-    Both were compared with the same pivot. Of what it has, they share no more than the
+    Both have the same pivot, the one that each overlaps most. Of what it has, they share no more than the
     smaller of the two overlaps with it; the shingles that it lacks are counted exactly.
     """
     group = groups.select(F.col("node"), F.col("component"))
+    closest = compared.groupBy("a").agg(F.max(F.struct("both_ab", "b", "size_a", "size_b", "extra")).alias("pivot")).select("a", "pivot.*")
     placed = (
-        compared.join(group.toDF("a", "component_a"), "a", "left")
+        closest.join(group.toDF("a", "component_a"), "a", "left")
         .join(group.toDF("b", "component_b"), "b", "left")
         .select(
             F.col("b").alias("pivot"), F.col("a").alias("class"), F.col("size_a").alias("size"), F.col("both_ab").alias("both"), "extra",
