@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
 from collections.abc import Callable
 from functools import lru_cache
@@ -21,10 +22,12 @@ CACHE_CHARS = 64
 
 _CUT = re.compile(r" (?=\S)")
 _SPACE_RUN = re.compile(r"\s \s")
-_MARKS = ".,;:!?"
+#: ASCII marks, which form one unit; an apostrophe can start another one.
+_MARKS = string.punctuation.replace("'", "")
 #: Byte-level vocabularies write bytes without a visible Latin-1 character as U+0100 and on.
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
 _BYTE_LETTERS = {b: 256 + k for k, b in enumerate(_HIDDEN)}
+_SPACE_LETTER = chr(_BYTE_LETTERS[32])
 
 
 def default_tokenizer_path() -> str:
@@ -103,15 +106,20 @@ class ChunkEncoder:
         return ids or self.encode_whole(" " + chunk)
 
     def _encode_line(self, space: str, line: str) -> bytes:
-        """Ids of a word with marks behind it; nothing if the line is not of that form."""
+        """Ids of letters with marks behind them, or marks alone; nothing for other lines."""
         word = line.rstrip(_MARKS)
-        if not word.isalpha():
-            return b""
-        return self.runs[space + word] + (self.runs[line[len(word) :]] if len(word) < len(line) else b"")
+        if word == line:
+            return self.runs[space + word] if word.isalpha() else b""
+        if not word:
+            return self.runs[space + line]
+        return self.runs[space + word] + self.runs[line[len(word) :]] if word.isalpha() else b""
 
     def _encode_run(self, run: str) -> bytes:
         """One unit that the tokenizer merges on its own."""
-        letters = run.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        if run.isascii() and run != "\n":
+            letters = run.replace(" ", _SPACE_LETTER)
+        else:
+            letters = run.encode().decode("latin-1").translate(_BYTE_LETTERS)
         return _pack([t.id for t in self.model.tokenize(letters)])
 
 
