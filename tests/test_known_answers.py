@@ -182,17 +182,17 @@ def test_late_event_dropped_in_arrival_order(spark, blocks):
     assert counts == {"10:00": (1, 0), "10:01": (1, 0), "10:05": (1, 0), "10:02": (0, 1), "10:10": (1, 0)}
 
 
-def test_nested_ride_gives_one_parent_and_two_children(spark):
+def test_nested_ride_gives_one_parent_and_three_children(spark):
     # A made-up ride document shaped like an extraction run's records.
     ride = spark.createDataFrame(
         [
             (
-                "VTS",
-                "h1",
-                ("2009-06-14 23:23:00", "2009-06-14 23:48:00"),
-                ((-73.787442, 40.641525), (-73.980072, 40.742963)),
-                [("Ann", 4.9), ("Ben", 3.5)],
-                dt.datetime(2024, 1, 6, 2),
+                "Harbour Cars",
+                "ride-77",
+                ("2031-02-03 06:10:00", "2031-02-03 06:41:30"),
+                ((12.5, 55.25), None),
+                [("Ida", 2.0), (None, None), ("Tor", 5.0)],
+                dt.datetime(2031, 2, 4),
                 "r1",
             )
         ],
@@ -205,7 +205,7 @@ def test_nested_ride_gives_one_parent_and_two_children(spark):
     data_columns = [c for c in parents[0].asDict() if c not in ("load_time", "row_id")]
     assert len(data_columns) == 8
     children = ride_passengers(ride).orderBy("list_idx").collect()
-    assert [(c.list_idx, c.name, c.parent_row_id) for c in children] == [(0, "Ann", "r1"), (1, "Ben", "r1")]
+    assert [(c.list_idx, c.name, c.parent_row_id) for c in children] == [(0, "Ida", "r1"), (1, None, "r1"), (2, "Tor", "r1")]
 
 
 def test_snake_case_names_and_collisions():

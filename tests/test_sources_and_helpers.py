@@ -70,9 +70,9 @@ def test_detected_types_are_applied(spark):
 
 
 def test_date_and_time_fields_combine(spark):
-    df = spark.createDataFrame([("2009-06-14", "23:23:00"), ("2009-06-14", None)], "d string, t string")
+    df = spark.createDataFrame([("2031-08-05", "07:45:10"), ("2031-08-05", None)], "d string, t string")
     got = [r[0] for r in df.select(combine_date_time("d", "t")).collect()]
-    assert got == [dt.datetime(2009, 6, 14, 23, 23), None]
+    assert got == [dt.datetime(2031, 8, 5, 7, 45, 10), None]
 
 
 def test_sql_functions_decode_payment_types(spark):

@@ -12,6 +12,9 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 MONEY = "decimal(38,9)"
 
+#: 9999-12-31 23:59:59.999 UTC.
+LAST_MILLISECOND = 253_402_300_799_999
+
 
 def col_(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -52,18 +55,6 @@ def to_money(c: Column | str) -> Column:
     return F.round(col_(c).cast("double"), 9).cast(MONEY)
 
 
-def safe_int(c: Column | str, to: str = "bigint") -> Column:
-    """Cast that yields NULL on bad input.
-
-    Text such as '1.0' counts as an integer when its value is whole: the text
-    is read as a decimal first, and only whole values are kept.
-    """
-    c = col_(c)
-    as_dec = F.trim(c).try_cast("decimal(38,9)")
-    whole = as_dec == F.floor(as_dec)
-    return F.when(whole, as_dec.try_cast(to))
-
-
 def safe_double(c: Column | str) -> Column:
     return F.trim(col_(c)).try_cast("double")
 
@@ -72,10 +63,11 @@ def epoch_millis_to_timestamp(c: Column | str) -> Column:
     """Epoch milliseconds (possibly fractional, possibly text) to TIMESTAMP.
 
     The value goes through a decimal so that fractional milliseconds are
-    truncated (toward zero) instead of failing a BIGINT cast.
+    truncated (toward zero) instead of failing a BIGINT cast. Numbers beyond
+    the year 9999 give NULL.
     """
-    as_dec = F.trim(col_(c).cast("string")).try_cast("decimal(38,6)")
-    return F.timestamp_millis(as_dec.try_cast("bigint"))
+    whole = F.trim(col_(c).cast("string")).try_cast("decimal(38,18)").try_cast("bigint")
+    return F.timestamp_millis(F.when(F.abs(whole) <= LAST_MILLISECOND, whole))
 
 
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:

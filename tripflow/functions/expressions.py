@@ -45,10 +45,15 @@ def quarter_label(year: Column | str, quarter: Column | str) -> Column:
 
 
 def growth_percent(current: Column | str, previous: Column | str) -> Column:
-    """100 * (current - previous) / previous, 2 decimals, NULL for a 0 or NULL base."""
-    cur, prev = col_(current), col_(previous)
-    ratio = F.try_divide(cur - prev, F.nullif(prev, F.lit(0)))
-    return F.round(ratio * F.lit(100), 2).cast("double")
+    """100 * (current - previous) / previous, NULL for a 0 or NULL base.
+
+    Rounded once, half away from zero, to 2 decimals: whole hundredths come from an integer
+    division of the decimals, which no intermediate rounding can change.
+    """
+    change = col_(current) - col_(previous)
+    base = F.nullif(col_(previous), F.lit(0))
+    hundredths = F.call_function("div", F.abs(change) * 20000 + F.abs(base), F.abs(base) * 2)
+    return (F.signum(change.cast("double")) * F.signum(base.cast("double")) * hundredths / 100).cast("double")
 
 
 def month_start(ts: Column | str) -> Column:

@@ -70,11 +70,3 @@ def union_tagged(parts: Iterable[tuple[DataFrame, str]], tag_col: str) -> DataFr
     """Union conformed DataFrames by name, tagging each row with its origin."""
     tagged = [df.withColumn(tag_col, F.lit(tag)) for df, tag in parts]
     return reduce(lambda a, b: a.unionByName(b), tagged)
-
-
-def orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Child rows whose non-NULL ``key`` has no parent row."""
-    parent_keys = parent.select(F.col(parent_key).alias("_pk")).distinct()
-    return child.where(F.col(key).isNotNull()).join(
-        bounded_broadcast(parent_keys), F.col(key) == F.col("_pk"), "left_anti"
-    )

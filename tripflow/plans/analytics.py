@@ -202,15 +202,8 @@ def approx_distinct_pickup_zones_of(raw: DataFrame, rsd: float = 0.01) -> DataFr
     )
 
 
-def recent_days_window_of(staged: DataFrame, as_of: str | None, days: int) -> DataFrame:
-    """Staged trips picked up in the ``days`` days before ``as_of`` (midnight UTC).
-
-    ``as_of=None`` means today's date, for scheduled production runs.
-    """
-    if as_of is None:
-        end = F.current_date().cast("timestamp")
-        start = F.date_sub(F.current_date(), days).cast("timestamp")
-        return staged.where((F.col("pickup_datetime") >= start) & (F.col("pickup_datetime") < end))
+def recent_days_window_of(staged: DataFrame, as_of: str, days: int) -> DataFrame:
+    """Staged trips picked up in the ``days`` days before ``as_of`` (midnight UTC)."""
     start = dt.date.fromisoformat(str(as_of)) - dt.timedelta(days=days)
     return staged.where(in_range("pickup_datetime", start, as_of))
 
@@ -320,14 +313,14 @@ def longest_trip_hours_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def least_frequent_pickup_zone_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The least frequent pickup zone name, written in Spark SQL with a broadcast hint."""
+    """The least frequent pickup zone name, written in Spark SQL."""
     tables = RawTables(spark, data_dir)
     tables.yellow().createOrReplaceTempView("yellow_trips_raw")
     tables.zones().createOrReplaceTempView("zones_raw")
     return spark.sql(
         """
         WITH counts AS (
-            SELECT /*+ BROADCAST(z) */ z.zone, count(*) AS trips
+            SELECT z.zone, count(*) AS trips
             FROM yellow_trips_raw AS y JOIN zones_raw AS z ON y.PULocationID = z.locationid
             GROUP BY z.zone)
         SELECT zone, trips FROM counts WHERE trips = (SELECT min(trips) FROM counts)

@@ -354,7 +354,7 @@ def tip_rate_by_payment_of(fact: DataFrame) -> DataFrame:
         "payment_type_description",
     ).agg(
         F.count(F.lit(1)).alias("trips"),
-        (F.sum("tip_amount") / F.sum("fare_amount")).cast("double").alias("tip_rate"),
+        (F.sum("tip_amount").cast("double") / F.sum("fare_amount").cast("double")).alias("tip_rate"),
         F.avg("tip_amount").cast("double").alias("mean_tip"),
     )
 

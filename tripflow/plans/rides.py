@@ -3,6 +3,8 @@ merge, snapshot and cursor-incremental loads, masking and type detection."""
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tripflow.operators.nested import (
     source_row_id,
 )
 from tripflow.session import fresh_dir, use_utc
-from tripflow.sinks.loads import CursorLoad, append_snapshot, insert_new_keys, merge_by_key
+from tripflow.sinks.loads import CursorLoad, append_snapshot, insert_new_keys, merge_by_key, path_exists
 from tripflow.sinks.tables import as_table
 from tripflow.sources.tables import API_RIDES, NESTED_RIDES, RawTables, table_path
 
@@ -125,21 +127,21 @@ def keyed_ride_insert(spark: SparkSession, data_dir: str, table_path_: str | Non
 def mask_text(c: Column | str, secret: str) -> Column:
     """Keyed one-way mask: equal texts give equal masks, NULL stays NULL.
 
-    The mask is the keyed SHA-256 written in decimal digits, so it can never
-    contain a word of the name, and it cannot be reversed without the secret.
+    The mask is the keyed SHA-256 written in marks, so it can never contain a
+    word or a digit of the name, and it cannot be reversed without the secret.
     """
     c = F.col(c) if isinstance(c, str) else c
     digest = F.sha2(F.concat(F.lit(secret), F.lit("\x1f"), c), 256)
     parts = [F.conv(F.substring(digest, i, 15), 16, 10) for i in (1, 16, 31, 46)]
-    return F.when(c.isNotNull(), F.concat_ws("", *parts))
+    return F.when(c.isNotNull(), F.translate(F.concat_ws("", *parts), "0123456789", "!#$%&*+=?@"))
 
 
 DEFAULT_MASK_SECRET_CONF = "spark.tripflow.maskSecret"
 
 
 def mask_secret(spark: SparkSession) -> str:
-    """The masking secret from the session conf (a fixed fallback for local runs)."""
-    return spark.conf.get(DEFAULT_MASK_SECRET_CONF, "tripflow-local-mask-secret")
+    """The masking secret from the session conf; without one, masks only join within a run."""
+    return spark.conf.get(DEFAULT_MASK_SECRET_CONF, None) or secrets.token_hex(32)
 
 
 def passenger_name_masking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,15 +155,23 @@ def passenger_name_masking(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_COLUMNS = PARENT_COLUMNS[:-1]
 
 
+def merge_children(spark: SparkSession, path: str, incoming: DataFrame, parents: DataFrame) -> None:
+    """Keep the children of all current parents: earlier ones of untouched rides and new ones."""
+    both = incoming
+    if path_exists(spark, path):
+        both = spark.read.schema(incoming.schema).parquet(path).unionByName(incoming).dropDuplicates(["parent_row_id", "list_idx"])
+    current = both.join(parents.select(F.col("row_id").alias("parent_row_id")), "parent_row_id", "left_semi")
+    staging = fresh_dir(spark, "ride_children")
+    current.select(*incoming.columns).write.parquet(staging)
+    spark.read.schema(incoming.schema).parquet(staging).write.mode("overwrite").parquet(path)
+
+
 def ride_merge_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge ride loads by record_hash (latest load wins); children follow their parents."""
     target = target or fresh_dir(spark, "rides_merged")
     landed = read_landed_rides(spark, table_path(data_dir, NESTED_RIDES))
     merged = merge_by_key(spark, target, ride_parents(landed), "record_hash", "load_time", ["row_id"])
-    children = ride_passengers(landed).join(
-        merged.select(F.col("row_id").alias("parent_row_id")), "parent_row_id", "left_semi"
-    )
-    children.write.mode("overwrite").parquet(f"{target}__passengers")
+    merge_children(spark, f"{target}__passengers", ride_passengers(landed), merged)
     return merged.select(*MERGE_COLUMNS)
 
 
@@ -227,6 +237,8 @@ def incremental_cursor_load(
     runs = [r.fetched_at for r in rides.select("fetched_at").distinct().orderBy("fetched_at").collect()]
     for run in runs:
         load.run(spark, rides.where(F.col("fetched_at") == F.lit(run)))
+    if not path_exists(spark, load.target):  # no ride is newer than the initial value
+        return rides.select(*data_columns).limit(0)
     return spark.read.parquet(load.target).drop("_cursor")
 
 

@@ -64,12 +64,8 @@ def dedupe_cab_trips(raw: DataFrame, pickup_col: str) -> DataFrame:
     )
 
 
-def stage_cab_trips(raw: DataFrame, service: str, row_limit: int | None = None) -> DataFrame:
-    """Stage raw green or yellow trips (``service`` is 'green' or 'yellow').
-
-    ``row_limit`` caps the output for a quick development run; it is off by
-    default so that every file row counts.
-    """
+def stage_cab_trips(raw: DataFrame, service: str) -> DataFrame:
+    """Stage raw green or yellow trips (``service`` is 'green' or 'yellow')."""
     prefix = {"green": "lpep", "yellow": "tpep"}[service]
     pickup, dropoff = f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime"
     kept = dedupe_cab_trips(raw, pickup)
@@ -98,10 +94,10 @@ def stage_cab_trips(raw: DataFrame, service: str, row_limit: int | None = None)
         F.coalesce(F.col("payment_type"), F.lit(0)).cast("bigint").alias("payment_type"),
         payment_type_description("payment_type").alias("payment_type_description"),
     )
-    return staged.limit(row_limit) if row_limit is not None else staged
+    return staged
 
 
-def stage_fhv_trips(raw: DataFrame, row_limit: int | None = None) -> DataFrame:
+def stage_fhv_trips(raw: DataFrame) -> DataFrame:
     """Stage raw for-hire trips: drop rows without a dispatching base; no dedup."""
     staged = raw.where(F.col("dispatching_base_num").isNotNull()).select(
         F.col("PULocationID").cast("bigint").alias("pickup_locationid"),
@@ -112,7 +108,7 @@ def stage_fhv_trips(raw: DataFrame, row_limit: int | None = None) -> DataFrame:
         F.col("affiliated_base_number"),
         F.col("sr_flag"),
     )
-    return staged.limit(row_limit) if row_limit is not None else staged
+    return staged
 
 
 def stg_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Materialize a model as a view or as a catalog table."""
+"""Materialize a model as a catalog table."""
 
 from __future__ import annotations
 
@@ -11,15 +11,19 @@ def qualified(spark, name: str) -> str:
     return f"`{spark.catalog.currentCatalog()}`.`{spark.catalog.currentDatabase()}`.`{name}`"
 
 
-def as_view(df: DataFrame, name: str) -> DataFrame:
-    df.createOrReplaceTempView(name)
-    return df
+def table_location(spark, name: str) -> str:
+    """The table's folder in the warehouse, named explicitly.
+
+    A folder that an earlier session left there is then overwritten like any other, though
+    this session's catalog does not know the table.
+    """
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
 
 
 def as_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Create or replace the catalog table ``name`` from ``df`` and read it back."""
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = df.write.mode("overwrite").format("parquet").option("path", table_location(spark, name))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(qualified(spark, name))
@@ -28,7 +32,7 @@ def as_table(df: DataFrame, name: str, partition_by: list[str] | None = None) ->
 
 def empty_like(df: DataFrame, name: str) -> None:
     """Create table ``name`` with the schema of ``df`` and no rows."""
-    df.limit(0).write.mode("overwrite").format("parquet").saveAsTable(qualified(df.sparkSession, name))
+    as_table(df.limit(0), name)
 
 
 def insert_into(df: DataFrame, name: str) -> None:
