@@ -34,6 +34,8 @@ from tripflow.llm.frames import free_name, keyed_texts, same_text, shuffle_parti
 from tripflow.llm.runs import front_coded, merge_runs
 
 LENGTH = 400
+#: Texts whose suffixes are sorted as one run, which bounds the memory of a task.
+RUN_TEXTS = 2048
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -149,10 +151,10 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
 
 
 def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """One sorted run for each batch and part; the bytes left of an anchor travel along."""
+    """One sorted run for each part and RUN_TEXTS texts; the bytes left of an anchor travel along."""
     names = ["id", "text_hash", "part", "run", "rank", "first", "last", "place", "shared", "rest", "left"]
     run = TaskContext.get().partitionId() << 32
-    for batch in batches:
+    for batch in (b.slice(k, RUN_TEXTS) for b in batches for k in range(0, b.num_rows, RUN_TEXTS)):
         items = []
         for row, (places, packed) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
             text = unsqueezed(packed)

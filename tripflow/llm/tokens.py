@@ -15,7 +15,7 @@ from collections.abc import Callable
 from functools import lru_cache
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Chunks that a worker remembers, in each of two generations.
+#: Chunks that a worker remembers, in each of two generations: up to about 100 MB.
 CACHE_CHUNKS = 300_000
 #: Chunks longer than this are encoded but not remembered.
 CACHE_CHARS = 64
@@ -98,6 +98,8 @@ class ChunkEncoder:
 
     def _encode_chunk(self, chunk: str) -> bytes:
         """A chunk with the space before it: letters, marks and a line break are units."""
+        if chunk.isalpha():
+            return self._encode_run(" " + chunk)
         line, newline, next_line = chunk.partition("\n")
         ids = self._encode_line(" ", line)
         if ids and newline:
@@ -108,11 +110,13 @@ class ChunkEncoder:
     def _encode_line(self, space: str, line: str) -> bytes:
         """Ids of letters with marks behind them, or marks alone; nothing for other lines."""
         word = line.rstrip(_MARKS)
-        if word == line:
-            return self.runs[space + word] if word.isalpha() else b""
+        marks = line[len(word) :]
         if not word:
-            return self.runs[space + line]
-        return self.runs[space + word] + self.runs[line[len(word) :]] if word.isalpha() else b""
+            return self.runs[space + marks] if marks else b""
+        if not word.isalpha():
+            return b""
+        ids = self.chunks[word] if space else self.runs[word]
+        return ids + self.runs[marks] if marks else ids
 
     def _encode_run(self, run: str) -> bytes:
         """One unit that the tokenizer merges on its own."""
