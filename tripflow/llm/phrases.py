@@ -8,7 +8,9 @@ minimum hashes estimate, is a likeness in the sense of compression.
 from __future__ import annotations
 
 import base64
-from functools import lru_cache
+from bisect import bisect_right
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column
@@ -16,6 +18,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tripflow.llm.anchors import _mixed
+from tripflow.llm.runs import common_prefix
 
 #: Minimum hashes of a fingerprint, one byte each; 0 stands for none.
 BINS = 256
@@ -24,24 +27,37 @@ LEAST_PHRASE = 3
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def phrase_starts(text: bytes) -> list[int]:
-    """Where the phrases of a text start, and its end."""
-    seen: set[bytes] = set()
-    add, start, starts = seen.add, 0, [0]
-    for end in range(1, len(text) + 1):
-        phrase = text[start:end]
-        if phrase not in seen:
-            add(phrase)
-            start = end
-            starts.append(end)
-    if start != len(text):
-        starts.append(len(text))
-    return starts
+class Phrases(NamedTuple):
+    """A parsed text: where its phrases start, its end, and the trie of phrases in order of their making."""
 
+    text: bytes
+    starts: list[int]
+    trie: dict[int, int]
 
-def signature(text: bytes) -> bytes:
+
+def parse(text: bytes, like: Phrases | None = None) -> Phrases:
+    """Cut a text into phrases; the start that it shares with ``like`` is not parsed again."""
+    starts, trie = [0], {}
+    if like:
+        whole = bisect_right(like.starts, common_prefix(text, like.text), hi=len(like.trie) + 1)
+        starts, trie = like.starts[:whole], dict(islice(like.trie.items(), whole - 1))
+    find, add = trie.get, starts.append
+    node, newest = 0, len(trie) << 8
+    for end, byte in enumerate(memoryview(text)[starts[-1] :], starts[-1] + 1):
+        step = node + byte
+        node = find(step)
+        if node is None:
+            trie[step] = newest = newest + 256
+            node = 0
+            add(end)
+    if starts[-1] != len(text):
+        add(len(text))
+    return Phrases(text, starts, trie)
+
+
+def signature(phrases: Phrases) -> bytes:
     """The minimum hashes of a text's phrases."""
-    edges = np.array(phrase_starts(text))
+    text, edges = phrases.text, np.array(phrases.starts)
     start, size = edges[:-1], np.diff(edges)
     if not text:
         return bytes(BINS)
@@ -78,10 +94,17 @@ def compared(text: Column, *others: Column) -> Column:
     def compare(*columns):
         import pandas as pd
 
-        known = lru_cache(maxsize=64)(signature)
-        rows = []
+        rows, recent = [], {}
         for texts in zip(*columns):
-            first, *rest = (known((t or "").encode()) for t in texts)
+            data = [(t or "").encode() for t in texts]
+            phrases = recent[data[0]][0] if data[0] in recent else parse(data[0])
+            found = {}
+            for t in data:
+                if t not in found:
+                    parsed = recent[t][0] if t in recent else phrases if t == data[0] else parse(t, phrases)
+                    found[t] = (parsed, recent[t][1] if t in recent else signature(parsed))
+            recent = found
+            first, *rest = (found[t][1] for t in data)
             rows.append([_printed(first), *(v for s in rest for v in (_printed(s), likeness_of(first, s)))])
         return pd.DataFrame(rows, columns=[f.name for f in fields])
 
