@@ -207,9 +207,8 @@ def test_live_sessions_job_emits_closed_sessions_of_the_batch_answer(spark, data
     streamed = {tuple(r) for r in read_sink(spark, f"{root}/sessions").collect()}
     everything = {tuple(r) for r in jobs.trip_sessions_backfill(spark, data_dir, root=scratch()).collect()}
     assert streamed and streamed < everything
-    # Closing the sessions left open in the state completes the answer.
-    jobs.close_open_sessions(spark, root)
-    assert {tuple(r) for r in read_sink(spark, f"{root}/sessions").collect()} == everything
+    # The sessions left open in the state complete the answer.
+    assert streamed | {tuple(r) for r in jobs.open_sessions(spark, root).collect()} == everything
 
 
 # --- nested documents and masking --------------------------------------------
@@ -352,7 +351,7 @@ def test_day_table_query_prunes_partitions(spark, data_dir):
 def test_live_side_output_flags_events_behind_earlier_batches(spark, tmp_path):
     import datetime as dt
 
-    from tripflow.streaming.jobs import run_late_side_output_stream
+    from tripflow.streaming.jobs import on_time_counts, run_late_side_output_stream
 
     # Made-up probe messages, one file per arrival, the fourth event late.
     data_dir = str(tmp_path / "topic")
@@ -369,6 +368,7 @@ def test_live_side_output_flags_events_behind_earlier_batches(spark, tmp_path):
     run_late_side_output_stream(spark, data_dir, root)
     late = spark.read.parquet(f"{root}/late").collect()
     assert [r.msg_offset for r in late] == [3]
+    assert sorted(r.window_start.strftime("%H:%M") for r in on_time_counts(spark, root).collect()) == ["10:00", "10:01", "10:05", "10:10"]
 
 
 def test_raw_time_windows_reach_the_parquet_scan(spark, data_dir):

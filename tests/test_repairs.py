@@ -6,13 +6,22 @@ import datetime as dt
 import subprocess
 import sys
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripflow.functions.casts import epoch_millis_to_timestamp
 from tripflow.functions.expressions import growth_percent
+from tripflow.operators.quality import DataTestError
+from tripflow.plans.analytics import fhv_trips_for_bases
+from tripflow.plans.checks import staging_quality_suite
+from tripflow.plans.core import fact_trips
+from tripflow.plans.ingest import backfill_months, fhv_day_partitioned_table, trips_for_bases_in_days
+from tripflow.plans.marts import monthly_zone_revenue
 from tripflow.plans.rides import mask_text, merge_children
 from tripflow.sinks.files import read_dataset, write_dataset
+from tripflow.sinks.loads import append_snapshot
 from tripflow.streaming.decode import decode_probe
+from tripflow.streaming.jobs import stream_trip_sessions
 
 
 def test_growth_is_rounded_once_and_away_from_zero(spark):
@@ -55,6 +64,57 @@ def test_children_of_untouched_parents_stay(spark, tmp_path):
     assert sorted(map(tuple, spark.read.parquet(path).collect())) == [("a1", 0, "x"), ("b2", 0, "z")]
 
 
+def test_a_late_load_splits_the_version_it_falls_into(spark, tmp_path):
+    target = str(tmp_path / "history")
+    for day, value in ((1, "a"), (3, "a"), (5, "a"), (2, "b")):
+        load = spark.createDataFrame([("k", dt.datetime(2024, 1, day), value)], "key string, ts timestamp, v string")
+        history = append_snapshot(spark, target, load, "key", "ts", ["v"])
+    got = sorted((r.valid_from.day, r.valid_to and r.valid_to.day, r.v) for r in history.collect())
+    assert got == [(1, 2, "a"), (2, 3, "b"), (3, None, "a")]
+
+
+def test_backfill_empties_a_listed_month_whose_file_is_gone(spark, tmp_path):
+    rows = [("green_tripdata_2020-01.csv.gz", 1), ("green_tripdata_2020-02.csv.gz", 2), ("green_tripdata_2020-03.csv.gz", 3)]
+    raw = spark.createDataFrame(rows, "source_file string, n int")
+    path, months = str(tmp_path / "backfill"), [(2020, 1), (2020, 2)]
+    assert sorted(r.n for r in backfill_months(raw, months, path, "green").collect()) == [1, 2]
+    backfill_months(raw, [(2020, 3)], path, "green")
+    assert [r.n for r in backfill_months(raw.where("n != 2"), months, path, "green").collect()] == [1]
+    assert sorted(r.n for r in spark.read.parquet(path).collect()) == [1, 3]
+
+
+def test_sessions_after_a_restart_equal_those_of_one_run(spark, tmp_path):
+    # Made-up trips: the second file starts inside the watermark's delay, before the first one's session.
+    topic, root = str(tmp_path / "topic"), str(tmp_path / "out")
+    for k, time in enumerate(("10:10:00", "10:09:57")):
+        value = f'{{"lpep_dropoff_datetime": "2024-05-01 {time}", "PULocationID": "1", "DOLocationID": "2"}}'
+        message = spark.createDataFrame([(k, dt.datetime(2024, 5, 1), value)], "msg_offset long, publish_time timestamp, value string")
+        message.coalesce(1).write.parquet(f"{topic}/trip_messages.parquet/file={k}")
+        sessions = [(r.session_start.strftime("%T"), r.session_end.strftime("%T"), r.trip_streak) for r in stream_trip_sessions(spark, topic, root).collect()]
+    assert sessions == [("10:09:57", "10:15:00", 2)]
+
+
+def test_trips_of_bases_are_counted_from_the_day_table(spark, data_dir):
+    table = fhv_day_partitioned_table(spark, data_dir)
+    want = fhv_trips_for_bases(spark, data_dir).first().trips
+    assert trips_for_bases_in_days(table, "2019-03-01", "2019-03-31", ["B90312"]).first().trips == want
+
+
+def test_strict_suite_keeps_violations_and_fails_on_an_error(spark, data_dir, tmp_path):
+    report = {r.test_name: r for r in staging_quality_suite(spark, data_dir, str(tmp_path / "kept")).collect()}
+    for name, row in report.items():
+        assert spark.read.parquet(str(tmp_path / "kept" / name)).count() == row.failures
+    if any(r.status == "error" for r in report.values()):
+        with pytest.raises(DataTestError):
+            staging_quality_suite(spark, data_dir, str(tmp_path / "again"), strict=True)
+
+
+def test_marts_can_read_the_stored_fact(spark, data_dir):
+    fact_trips(spark, data_dir)
+    planned = sorted(map(repr, monthly_zone_revenue(spark, data_dir).collect()))
+    assert sorted(map(repr, monthly_zone_revenue(spark, data_dir, fact_table="fact_trips").collect())) == planned
+
+
 SESSION = """
 import sys
 from tripflow.session import build_session

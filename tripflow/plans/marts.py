@@ -16,7 +16,7 @@ from tripflow.functions.expressions import growth_percent, month_start, quarter_
 from tripflow.operators.relational import bounded_broadcast, top_n_per_group
 from tripflow.plans.core import DIM_FHV_TRIPS_SQL, FACT_TRIPS_SQL, dim_fhv_trips_plan, fact_trips_plan
 from tripflow.plans.staging import STG_FHV_TRIPS_SQL, stage_fhv_trips
-from tripflow.sinks.tables import as_table
+from tripflow.sinks.tables import as_table, qualified
 from tripflow.sources.tables import RawTables
 
 REVENUE_PARTS = (
@@ -408,14 +408,23 @@ def month_bounds(year: int, month: int) -> tuple[str, str]:
     return f"{year:04d}-{month:02d}-01", f"{nxt[0]:04d}-{nxt[1]:02d}-01"
 
 
-def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_fact(spark: SparkSession, data_dir: str, fact_table: str | None, pickup_from: str | None = None) -> DataFrame:
+    """The stored fact ``fact_table`` if one is named, else the fact planned over the raw trips."""
+    if fact_table:
+        return spark.table(qualified(spark, fact_table))
+    return fact_trips_plan(RawTables(spark, data_dir), pickup_from=pickup_from)
+
+
+def monthly_zone_revenue(spark: SparkSession, data_dir: str, fact_table: str | None = None) -> DataFrame:
     """Monthly revenue per pickup zone and service, written as a table."""
-    fact = fact_trips_plan(RawTables(spark, data_dir))
+    fact = trip_fact(spark, data_dir, fact_table)
     return as_table(monthly_zone_revenue_of(fact), "monthly_zone_revenue")
 
 
-def quarterly_revenue_growth(spark: SparkSession, data_dir: str, min_year: int = 2019) -> DataFrame:
-    fact = fact_trips_plan(RawTables(spark, data_dir), pickup_from=f"{min_year}-01-01")
+def quarterly_revenue_growth(
+    spark: SparkSession, data_dir: str, min_year: int = 2019, fact_table: str | None = None
+) -> DataFrame:
+    fact = trip_fact(spark, data_dir, fact_table, pickup_from=f"{min_year}-01-01")
     return as_table(quarterly_revenue_growth_of(fact, min_year), "quarterly_revenue_growth")
 
 
@@ -431,8 +440,8 @@ def quarterly_growth_ranking(spark: SparkSession, data_dir: str, year: int = 202
     return quarterly_growth_ranking_of(quarterly_revenue_growth_of(fact, year - 1), year)
 
 
-def monthly_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = fact_trips_plan(RawTables(spark, data_dir))
+def monthly_fare_percentiles(spark: SparkSession, data_dir: str, fact_table: str | None = None) -> DataFrame:
+    fact = trip_fact(spark, data_dir, fact_table)
     return as_table(monthly_fare_percentiles_of(fact), "monthly_fare_percentiles")
 
 

@@ -307,20 +307,23 @@ def append_snapshot(
 
     The history (``key``, ``valid_from``, ``valid_to``, tracked columns) is
     partitioned by a hash bucket of the key; only buckets holding keys of the
-    load are rewritten. Their versions are recomputed from the stored version
-    rows plus the load's rows, which gives the same versions as recomputing
-    from every row ever loaded: rows dropped earlier repeated the state of a
-    stored version.
+    load are rewritten. The distinct loaded rows are kept beside it, in
+    ``<target>_rows`` with the same buckets, so a load that arrives late still
+    gives the versions that all rows together have.
     """
+    bucket = key_bucket(key, buckets)
+    rows = load.select(key, ts, *tracked)
 
-    def combine(current: DataFrame | None, inc: DataFrame) -> DataFrame:
-        rows = inc.select(key, F.col(ts).alias("_ts"), *tracked)
-        if current is not None:
-            rows = rows.unionByName(current.select(key, F.col("valid_from").alias("_ts"), *tracked))
-        versions = snapshot_versions(rows, key, "_ts", tracked)
-        return versions.withColumn(SINK_PARTITION, key_bucket(key, buckets))
+    def with_earlier(current: DataFrame | None, inc: DataFrame) -> DataFrame:
+        return (inc if current is None else current.unionByName(inc)).dropDuplicates([key, ts, *tracked])
+
+    def versions(_current: DataFrame | None, inc: DataFrame) -> DataFrame:
+        touched = inc.select(SINK_PARTITION).distinct()
+        known = spark.read.parquet(f"{target}_rows").join(touched, SINK_PARTITION, "left_semi")
+        return snapshot_versions(known, key, ts, tracked).withColumn(SINK_PARTITION, bucket)
 
-    rewrite_touched_partitions(spark, target, load, key_bucket(key, buckets), combine)
+    rewrite_touched_partitions(spark, f"{target}_rows", rows, bucket, with_earlier)
+    rewrite_touched_partitions(spark, target, rows, bucket, versions)
     return read_sink(spark, target)
 
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.session import ensure_checkpoint_dir
+from tripflow.session import ensure_checkpoint_dir, fresh_dir
 from tripflow.sources.tables import table_path
 from tripflow.streaming.decode import DECODED_PROBE_SQL, decode_probe
 
@@ -105,8 +105,14 @@ def late_event_drop_count(spark: SparkSession, data_dir: str, delay_seconds: flo
     return drop_late_counts(with_watermark(_probe_events(spark, data_dir), delay_seconds))
 
 
-def late_event_side_output(spark: SparkSession, data_dir: str, delay_seconds: float = 5.0) -> DataFrame:
-    return late_side_output(with_watermark(_probe_events(spark, data_dir), delay_seconds))
+def late_event_side_output(
+    spark: SparkSession, data_dir: str, delay_seconds: float = 5.0, root: str | None = None
+) -> DataFrame:
+    """The late messages; one-minute counts of all others are written to ``counts`` under ``root``."""
+    marked = with_watermark(_probe_events(spark, data_dir), delay_seconds)
+    root = root or fresh_dir(spark, "late_side_output")
+    accepted_counts(marked).write.mode("overwrite").parquet(f"{root}/counts")
+    return late_side_output(marked)
 
 
 def late_event_grace_counts(
