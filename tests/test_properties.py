@@ -428,7 +428,7 @@ def test_broadcast_falls_back_to_a_shuffle_above_the_bounds(spark, data_dir):
     zones = RawTables(spark, data_dir).zones()
     small = bounded_broadcast(zones)
     assert "ResolvedHint" in small._jdf.queryExecution().analyzed().toString()
-    big = bounded_broadcast(zones, max_bytes=0, max_rows=10)
+    big = bounded_broadcast(zones, max_bytes=0)
     assert "ResolvedHint" not in big._jdf.queryExecution().analyzed().toString()
 
 

@@ -19,9 +19,10 @@ from tripflow.plans.ingest import backfill_months, fhv_day_partitioned_table, tr
 from tripflow.plans.marts import monthly_zone_revenue
 from tripflow.plans.rides import mask_text, merge_children
 from tripflow.sinks.files import read_dataset, write_dataset
-from tripflow.sinks.loads import append_snapshot
+from tripflow.sinks import loads
+from tripflow.sinks.loads import append_snapshot, read_sink, upsert_by_key
 from tripflow.streaming.decode import decode_probe
-from tripflow.streaming.jobs import stream_trip_sessions
+from tripflow.streaming.jobs import stream_trip_sessions, unwritten_rows
 
 
 def test_growth_is_rounded_once_and_away_from_zero(spark):
@@ -137,3 +138,34 @@ def _environment() -> dict[str, str]:
     import tripflow
 
     return os.environ | {"PYTHONPATH": str(pathlib.Path(tripflow.__file__).parent.parent)}
+
+
+def test_upsert_interrupted_between_removing_and_moving_a_day_loses_no_rows(spark, tmp_path, monkeypatch):
+    target = str(tmp_path / "counts")
+
+    def rows(*values):
+        return spark.createDataFrame(values, "k int, day string, n int")
+
+    upsert_by_key(spark, target, rows((1, "2024-05-01", 10), (2, "2024-05-02", 20)), ["k"], F.col("day"))
+    put_in_place = loads._put_in_place
+
+    def interrupted(spark, target, staging):
+        # The day's old rows are gone and the new ones are not there yet.
+        gone = spark.read.parquet(staging).where("k < 0").select("k", "n", "day", loads.SINK_PARTITION)
+        gone.write.mode("overwrite").parquet(f"{target}/{loads.SINK_PARTITION}=2024-05-01")
+        raise RuntimeError("stopped")
+
+    batch = rows((3, "2024-05-01", 30))
+    monkeypatch.setattr(loads, "_put_in_place", interrupted)
+    with pytest.raises(RuntimeError, match="stopped"):
+        upsert_by_key(spark, target, batch, ["k"], F.col("day"))
+    monkeypatch.setattr(loads, "_put_in_place", put_in_place)
+    upsert_by_key(spark, target, batch, ["k"], F.col("day"))
+    got = sorted(tuple(r) for r in read_sink(spark, target).select("k", "day", "n").collect())
+    assert got == [(1, "2024-05-01", 10), (2, "2024-05-02", 20), (3, "2024-05-01", 30)]
+
+
+def test_retried_batch_only_adds_rows_not_written_before(spark):
+    batch = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "msg_offset long, v string")
+    written = spark.createDataFrame([(1,), (3,)], "msg_offset long")
+    assert [tuple(r) for r in unwritten_rows(batch, written, "msg_offset").collect()] == [(2, "b")]

@@ -9,10 +9,10 @@ from typing import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when its size is known to be below these
-# bounds; beyond them the join falls back to a shuffle join chosen by Spark.
+# A lookup side is marked for broadcast only when its estimated size is below this
+# bound; beyond it Spark chooses the join.
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
-BROADCAST_ROW_LIMIT = 1_000_000
+BYTE_LIMIT_CONF = "spark.tripflow.broadcast.maxBytes"
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -21,30 +21,16 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-BYTE_LIMIT_CONF = "spark.tripflow.broadcast.maxBytes"
-ROW_LIMIT_CONF = "spark.tripflow.broadcast.maxRows"
-
-
-def bounded_broadcast(
-    df: DataFrame, max_bytes: int | None = None, max_rows: int | None = None
-) -> DataFrame:
-    """Mark ``df`` for broadcast only when its size is proven small.
+def bounded_broadcast(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast when the optimizer's estimate proves it small.
 
-    The optimizer's estimate answers without running anything for scans of
-    small tables. When it cannot vouch (say, for an aggregate), at most
-    ``max_rows + 1`` rows are counted; a side above both bounds is joined
-    with a shuffle instead. The bounds default to the session settings
-    ``spark.tripflow.broadcast.maxBytes`` and ``.maxRows``.
+    No job runs for this. A side without such a proof is left as it is, and adaptive
+    execution picks the join from the sizes it meets. The bound defaults to the session
+    setting ``spark.tripflow.broadcast.maxBytes``.
     """
-    conf = df.sparkSession.conf
     if max_bytes is None:
-        max_bytes = int(conf.get(BYTE_LIMIT_CONF, str(BROADCAST_BYTE_LIMIT)))
-    if max_rows is None:
-        max_rows = int(conf.get(ROW_LIMIT_CONF, str(BROADCAST_ROW_LIMIT)))
-    if estimated_bytes(df) <= max_bytes:
-        return F.broadcast(df)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+        max_bytes = int(df.sparkSession.conf.get(BYTE_LIMIT_CONF, str(BROADCAST_BYTE_LIMIT)))
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

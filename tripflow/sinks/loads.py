@@ -164,6 +164,42 @@ def latest_per_key(df: DataFrame, key: str, version: str, tiebreak: Sequence[str
 SINK_PARTITION = "sink_partition"
 
 
+def _replacement_note(spark: SparkSession, target: str):
+    """The file system and path of the note that names an unfinished replacement."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}_replacing")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def _note_replacement(spark: SparkSession, target: str, staging: str) -> None:
+    fs, path = _replacement_note(spark, target)
+    out = fs.create(path, True)
+    out.writeUTF(staging)
+    out.close()
+
+
+def _put_in_place(spark: SparkSession, target: str, staging: str) -> None:
+    (
+        spark.read.parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(SINK_PARTITION)
+        .parquet(target)
+    )
+
+
+def finish_replacement(spark: SparkSession, target: str) -> None:
+    """Put partitions in place that an interrupted run had written but not yet moved."""
+    fs, path = _replacement_note(spark, target)
+    if not fs.exists(path) or not fs.getFileStatus(path).getLen():
+        return
+    note = fs.open(path)
+    staging = note.readUTF()
+    note.close()
+    if staging:
+        _put_in_place(spark, target, staging)
+        _note_replacement(spark, target, "")
+
+
 def rewrite_touched_partitions(
     spark: SparkSession,
     target: str,
@@ -178,7 +214,12 @@ def rewrite_touched_partitions(
     to read; ``combine(current, incoming)`` builds their new content, which
     is written to a staging path and then put in place with dynamic partition
     overwrite. Partitions not touched are neither read nor rewritten.
+
+    Spark removes a partition's old files before it moves the new ones in. The
+    staging path is therefore noted beside the table until that is done, and the
+    next call first finishes what an interrupted one left.
     """
+    finish_replacement(spark, target)
     inc = incoming.withColumn(SINK_PARTITION, partition)
     # One value per partition the incoming rows touch (days or key buckets).
     touched = [r[0] for r in inc.select(SINK_PARTITION).distinct().collect()]
@@ -198,13 +239,9 @@ def rewrite_touched_partitions(
         return
     staging = f"{target}_staging/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").partitionBy(SINK_PARTITION).parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(SINK_PARTITION)
-        .parquet(target)
-    )
+    _note_replacement(spark, target, staging)
+    _put_in_place(spark, target, staging)
+    _note_replacement(spark, target, "")
 
 
 def read_sink(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame:
