@@ -139,6 +139,15 @@ def test_near_copies_match_all_pairs(spark, odd_docs):
     assert got == {doc: (len(sets[doc]), least[doc]) for doc in sets}
 
 
+def test_groups_that_only_two_edited_texts_join_are_one(spark):
+    # Made-up words. Of the first four texts only neighbours are alike; the first and the last have copies of their own.
+    words = [f"w87x{k}" for k in range(130)]
+    starts = [0, 10, 20, 30] + [0] * 6 + [30] * 6
+    rows = [(k, " ".join(words[at : at + 100] + [f"own87x{k}"] * (k > 3))) for k, at in enumerate(starts)]
+    got = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=1).collect()
+    assert {r.id: r.component_id for r in got} == dict.fromkeys(range(len(rows)), 0)
+
+
 def test_one_of_each_group_stays(odd_docs):
     kept = sorted((r.doc_id or 0, r.source or "") for r in near_copies.without_near_copies(odd_docs).collect())
     assert kept == [(0, "a"), (1, "a"), (2, "a"), (3, ""), (4, "b"), (8, "c"), (9, "c"), (10, "c"), (11, "a")]

@@ -6,8 +6,8 @@ MinHash with tensored banding: a text gets two small collections of band hashes,
 
 Texts with equal shingle sets are one class from the start. Under each key, every class is
 compared with the most central one, whose bands are the most common: in a family of copies
-that is the text they come from. A class that this leaves outside its group is then compared
-with all others that could still be like it, which the counts of the first comparison tell.
+that is the text they come from. Then every pair of classes in different groups that could
+still be alike is compared as well; the rarest shingles of the classes find these pairs.
 All links are confirmed on the full sets.
 """
 
@@ -35,6 +35,8 @@ GROUPS = 12
 ROWS = 3
 #: Shingles hashed at once, which bounds the memory for a long text.
 _BLOCK = 4096
+#: Slots in which shingles are counted to tell rare ones.
+_SLOTS = 1 << 20
 _SEEDS = np.random.default_rng(20240131).integers(1, 2**63, (2, 2 * GROUPS * ROWS), dtype=np.uint64)
 
 
@@ -68,7 +70,7 @@ def near_copy_groups(
     compared = stored(_compared(pairs, examples, words), "near-copy-links")
     links = compared.where(_alike("both_ab", "size_a", "size_b", percent)).select("a", "b")
     groups = stored(components(links), "near-copy-groups")
-    late = stored(_compared(_left_over(compared, groups, percent), examples, words), "near-copy-links")
+    late = stored(_compared(_left_open(examples, groups, words, percent), examples, words), "near-copy-links")
     late = late.where(_alike("both_ab", "size_a", "size_b", percent)).select("a", "b")
     if not late.isEmpty():
         groups = components(links.union(late))
@@ -147,43 +149,74 @@ def _alike(both: str, size: str, other: str, percent: int) -> Column:
     return F.expr(f"100 * {both} >= {percent} * ({size} + {other} - {both})")
 
 
-def _left_over(compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs that can still be alike: one class outside its pivot's group, and another class.
+def _left_open(examples: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
+    """All pairs of classes in different groups that can still be alike, by an exact prefix filter.
 
-    Both have the same pivot, the one that each overlaps most. Of what it has, they share no more than the
-    smaller of the two overlaps with it; the shingles that it lacks are counted exactly.
+    With the shingles of each set in one common order, rare ones first, two sets that are alike
+    share one of their first few. What follows the first that they share bounds the overlap.
+    Most classes under a shingle are of one group, so only the others are joined with all.
     """
-    group = groups.select(F.col("node"), F.col("component"))
-    closest = compared.groupBy("a").agg(F.max(F.struct("both_ab", "b", "size_a", "size_b", "extra")).alias("pivot")).select("a", "pivot.*")
-    placed = (
-        closest.join(group.toDF("a", "component_a"), "a", "left")
-        .join(group.toDF("b", "component_b"), "b", "left")
-        .select(
-            F.col("b").alias("pivot"), F.col("a").alias("class"), F.col("size_a").alias("size"), F.col("both_ab").alias("both"), "extra",
-            F.coalesce("component_a", "a").alias("component"), F.coalesce("component_b", "b").alias("centre"),
-        )
+    times = _shingle_counts(examples, words)
+    first = examples.mapInArrow(
+        lambda batches: _rarest(batches, words, percent, times), "class binary, size long, shingles array<long>"
     )
-    outside = placed.where("component != centre").select(*(F.col(c).alias(f"{c}_x") for c in placed.columns))
-    apart = (F.col("pivot") == F.col("pivot_x")) & (F.col("component") != F.col("component_x"))
-    by_size = placed.join(outside, apart & _alike("least(both, both_x)", "size", "size_x", percent))
-    word = placed.withColumn("shingle", F.explode("extra")).drop("extra")
-    word_x = outside.withColumn("shingle_x", F.explode("extra_x")).drop("extra_x")
-    by_word = (
-        word.join(word_x, apart & (F.col("shingle") == F.col("shingle_x")))
-        .groupBy("pivot", "class", "class_x")
-        .agg(F.first("size").alias("size"), F.first("size_x").alias("size_x"), (F.least(F.first("both"), F.first("both_x")) + F.count("*")).alias("most"))
-        .where(_alike("most", "size", "size_x", percent))
+    first = first.join(groups.withColumnRenamed("node", "class"), "class", "left")
+    first = first.select("class", "size", F.coalesce("component", "class").alias("component"), F.posexplode("shingles").alias("place", "shingle"))
+    first = stored(first.withColumn("rest", F.col("size") - F.col("place")).drop("place"), "near-copy-shingles")
+    main = (
+        first.groupBy("shingle", "component")
+        .agg(F.count("*").alias("n"))
+        .groupBy("shingle")
+        .agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("groups"))
+        .where("groups > 1")
+        .select("shingle", F.col("most.component").alias("main"))
     )
-    found = by_size.select("class", "class_x").union(by_word.select("class", "class_x"))
+    shared = first.join(main, "shingle")
+    others = shared.where("component != main").select("shingle", *(F.col(c).alias(f"{c}_x") for c in ("class", "size", "component", "rest")))
+    apart = (F.col("component") != F.col("component_x")) & _alike("least(rest, rest_x)", "size", "size_x", percent)
+    found = shared.join(others, (shared["shingle"] == others["shingle"]) & apart)
     return found.select(F.least("class", "class_x").alias("a"), F.greatest("class", "class_x").alias("b")).distinct()
 
 
+def _shingle_counts(examples: DataFrame, words: int) -> np.ndarray:
+    """How often shingles of each of _SLOTS slots occur: a bounded measure of how rare they are."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros(_SLOTS, np.int64)
+        for batch in batches:
+            for packed in batch.column(1):
+                np.add.at(times, _slots(shingle_set(unsqueezed(packed.as_py()), words)), 1)
+        slots = np.flatnonzero(times)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(times[slots])], names=["slot", "times"])
+
+    found = examples.mapInArrow(count, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times")).toArrow()
+    times = np.zeros(_SLOTS, np.int64)
+    times[found["slot"].to_numpy()] = found["times"].to_numpy()
+    return times
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(_SLOTS)).astype(np.int64)
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], words: int, percent: int, times: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The first shingles of each set, one more than a set that is alike may lack."""
+    for batch in batches:
+        sizes, found = [], []
+        for packed in batch.column(1):
+            shingles = shingle_set(unsqueezed(packed.as_py()), words)
+            most = len(shingles) * (100 - percent) // 100 + 1
+            sizes.append(len(shingles))
+            found.append(shingles[np.argsort(times[_slots(shingles)], kind="stable")[:most]].view(np.int64))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(found, pa.list_(pa.int64()))], names=["class", "size", "shingles"])
+
+
 def _compared(pairs: DataFrame, examples: DataFrame, words: int) -> DataFrame:
-    """Pairs with their set sizes, the size of the intersection, and the `extra` shingles of a."""
+    """Pairs with their set sizes and the size of the intersection."""
     left = pairs.join(examples.select(F.col("class").alias("a"), F.col("packed").alias("packed_a")), "a")
     both = left.join(examples.select(F.col("class").alias("b"), F.col("packed").alias("packed_b")), "b")
     return both.select("a", "b", "packed_a", "packed_b").mapInArrow(
-        lambda batches: _counts(batches, words), "a binary, b binary, size_a long, size_b long, both_ab long, extra array<long>"
+        lambda batches: _counts(batches, words), "a binary, b binary, size_a long, size_b long, both_ab long"
     )
 
 
@@ -193,14 +226,11 @@ def _counts(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
         return shingle_set(unsqueezed(packed), words)
 
     for batch in batches:
-        sizes, others, shared, extras = [], [], [], []
+        sizes, others, shared = [], [], []
         for a, b in zip(batch.column(2), batch.column(3)):
             x, y = shingles(a.as_py()), shingles(b.as_py())
-            own = np.setdiff1d(x, y, assume_unique=True)
-            both = len(x) - len(own)
             sizes.append(len(x))
             others.append(len(y))
-            shared.append(both)
-            extras.append(own.view(np.int64))
-        columns = [batch.column(0), batch.column(1), *(pa.array(v, pa.int64()) for v in (sizes, others, shared)), pa.array(extras, pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "size_a", "size_b", "both_ab", "extra"])
+            shared.append(len(np.intersect1d(x, y, assume_unique=True)))
+        columns = [batch.column(0), batch.column(1), *(pa.array(v, pa.int64()) for v in (sizes, others, shared))]
+        yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "size_a", "size_b", "both_ab"])
