@@ -175,6 +175,15 @@ def test_languages_are_learned_from_labels(spark):
     assert all(found[k].lang == lang for k, _, lang in rows) and found[90].lang == found[91].lang == "und" and found[90].rejected
 
 
+def test_a_long_text_keeps_its_language():
+    # Made-up languages: each has its own words.
+    chance = random.Random(10)
+    words = [["".join(chance.choices("abcdefghij", k=7)) for _ in range(1500)] for _ in range(2)]
+    packers = languages.compressors({name: " ".join(own).encode() for name, own in zip(("one", "two"), words)})
+    lang, score = languages.best_language(" ".join(chance.choices(words[0], k=500_000)), packers)
+    assert lang == "one" and score >= languages.MARGIN
+
+
 def test_empty_tables_give_empty_results(no_docs, tokenizer_path, tmp_path):
     for frame in (
         quality_rules.ledger(no_docs), token_counts.token_counts(no_docs, tokenizer_path), repeats.cut_repeats(no_docs), packing.packed(no_docs, tokenizer_path),

@@ -21,6 +21,8 @@ CHARACTERS = 1500
 LEVEL = 9
 #: A text is rejected if the best result is not at least this share shorter than the second.
 MARGIN = 0.004
+#: Bytes compressed at once, each time with the dictionary anew: what it saves grows with the text.
+BLOCK = 1 << 15
 
 Dictionaries = dict[str, bytes]
 
@@ -76,5 +78,6 @@ def best_language(text: str | None, packers: dict[str, zstandard.ZstdCompressor]
     if text is None or not packers or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0
     data = text.lower().encode()
-    sizes = sorted((len(packer.compress(data)), lang) for lang, packer in packers.items())
+    blocks = [data[at : at + BLOCK] for at in range(0, len(data), BLOCK)]
+    sizes = sorted((sum(len(packer.compress(block)) for block in blocks), lang) for lang, packer in packers.items())
     return sizes[0][1], 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
