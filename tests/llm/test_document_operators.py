@@ -66,6 +66,30 @@ def test_repeats_match_a_search_of_every_window(spark, odd_docs):
         assert row._cut.n_spans == sum(i - 1 not in covered for i in covered)
 
 
+def test_many_texts_around_one_passage_do_not_meet_in_one_part(spark, monkeypatch):
+    # Made-up texts: one passage, with other text around it each time.
+    chance, length, merge = random.Random(8), 130, repeats._merged_spans
+    passage = " ".join(chance.choices(["alpha", "of", "the", "x"], k=50))
+    data = {k: f"{chance.random()}{chance.random()} {passage} {chance.random()}{chance.random()}" for k in range(1500)}
+
+    def bounded(batches, length):
+        def watched():
+            met = Counter()
+            for batch in batches:
+                met.update(batch.column(2).to_pylist())
+                assert max(met.values(), default=0) < 1500
+                yield batch
+
+        return merge(watched(), length)
+
+    monkeypatch.setattr(repeats, "_merged_spans", bounded)
+    windows = Counter(t[i : i + length] for t in data.values() for i in range(len(t) - length + 1))
+    for row in repeats.cut_repeats(spark.createDataFrame(list(data.items()), "doc_id long, text string"), length=length).collect():
+        text = data[row.doc_id]
+        covered = {i + k for i in range(len(text) - length + 1) if windows[text[i : i + length]] > 1 for k in range(length)}
+        assert bytes(row.cut.kept).decode() == "".join(c for i, c in enumerate(text) if i not in covered)
+
+
 def test_token_files_read_back_in_order(spark, odd_docs, tokenizer_path, tmp_path):
     token_files.write_token_files(odd_docs, str(tmp_path / "ids"), tokenizer_path)
     rows = sorted(token_files.read_token_files(spark, str(tmp_path / "ids")).collect(), key=lambda r: r.start)

@@ -13,6 +13,8 @@ The search is a merge sort of suffixes, thinned out so that it scales:
    each task, sent as front-coded runs, and merged by a loser tree that yields the common
    prefixes of neighbours. Two windows that start `d` bytes before their anchors are equal if
    those `d` bytes are equal and the suffixes share the other `length - d`.
+4. Where very many different stretches have one anchor, as around a common footer, their
+   windows are counted by hash instead, which no single task has to hold.
 """
 
 from __future__ import annotations
@@ -29,13 +31,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from tripflow.llm.anchors import _mixed, anchor_runs
+from tripflow.llm.anchors import _mixed, anchor_runs, gram_hashes
 from tripflow.llm.frames import free_name, keyed_texts, same_text, shuffle_partitions, squeezed, stored, unsqueezed, with_fields
 from tripflow.llm.runs import front_coded, merge_runs
 
 LENGTH = 400
 #: Texts whose suffixes are sorted as one run, which bounds the memory of a task.
 RUN_TEXTS = 2048
+#: Different stretches with one anchor that are merged; of more, the windows are counted.
+CROWD = 512
+#: Stretches merged at once, about, which bounds the memory of a task.
+PART_STRETCHES = 4096
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -60,25 +66,47 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .withColumn("repeated", F.col("times") > 1)
         .withColumn("open", (F.col("kinds") > 1) & (F.col("example") == own))
         .where("repeated or open")
-        .select("id", "text_hash", "first", "last", "place", "gram", "repeated", "open")
+        .withColumn("crowded", F.col("open") & (F.col("kinds") > CROWD))
+        .withColumn("open", F.col("open") & ~F.col("crowded"))
+        .select("id", "text_hash", "first", "last", "place", "gram", "repeated", "open", "crowded")
     )
     marks = stored(marks, "repeat-marks")
 
-    places = marks.where("open").groupBy("id", "text_hash").agg(F.collect_list(F.struct("first", "last", "place", "gram")).alias("places"))
-    packed = texts.select("id", "text_hash", squeezed("text").alias("packed"))
-    parts = shuffle_partitions(docs)
-    runs = places.join(packed, same_text(places, packed)).select(places["id"], places["text_hash"], "places", "packed")
-    runs = runs.mapInArrow(
+    n_open, n_crowded = marks.agg(F.count_if("open"), F.count_if("crowded")).first()
+    parts = max(shuffle_partitions(docs), n_open // PART_STRETCHES)
+    runs = _with_texts(marks.where("open"), texts).mapInArrow(
         lambda batches: _sorted_runs(batches, length, parts),
         with_fields(keys, "part int, run long, rank int, first int, last int, place int, shared int, rest binary, left binary"),
     )
     partial = (
-        runs.repartition(parts, "part")
+        runs.repartition(shuffle_partitions(docs), "part")
         .sortWithinPartitions("part", "run", "rank")
         .mapInArrow(lambda batches: _merged_spans(batches, length), with_fields(keys, "start int, end int"))
     )
     whole = marks.where("repeated").select("id", "text_hash", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
-    return whole.unionByName(partial).groupBy("id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = whole.unionByName(partial)
+    if n_crowded:
+        spans = spans.unionByName(_counted_spans(_with_texts(marks.where("crowded"), texts), length))
+    return spans.groupBy("id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+
+
+def _with_texts(marks: DataFrame, texts: DataFrame) -> DataFrame:
+    places = marks.groupBy("id", "text_hash").agg(F.collect_list(F.struct("first", "last", "place", "gram")).alias("places"))
+    packed = texts.select("id", "text_hash", squeezed("text").alias("packed"))
+    return places.join(packed, same_text(places, packed)).select(places["id"], places["text_hash"], "places", "packed")
+
+
+def _counted_spans(stretches: DataFrame, length: int) -> DataFrame:
+    """Spans of repeats, by counting the hash of every window.
+
+    All windows of a stretch overlap, so its first and last repeated ones bound what they cover.
+    """
+    keys = stretches.schema.fields[:2]
+    windows = stretches.mapInArrow(lambda batches: _windows(batches, length), with_fields(keys, "first int, start int, gram long, window long"))
+    windows = stored(windows, "repeat-windows")
+    again = windows.groupBy("gram", "window").agg(F.count("*").alias("times")).where("times > 1")
+    found = windows.join(again, ["gram", "window"]).groupBy("id", "text_hash", "first")
+    return found.agg(F.min("start").alias("start"), (F.max("start") + length).alias("end")).drop("first")
 
 
 def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH) -> DataFrame:
@@ -150,6 +178,28 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
         yield pa.RecordBatch.from_arrays(columns, names=names)
 
 
+def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each window of ``length`` bytes, from two overlapping parts of it."""
+    size = 1 << (length.bit_length() - 1)
+    parts = gram_hashes(data, size)
+    return _mixed(parts[: len(data) - length + 1] * _STEP + parts[length - size :])
+
+
+def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    names = ["id", "text_hash", "first", "start", "gram", "window"]
+    for batch in (b.slice(k, RUN_TEXTS) for b in batches for k in range(0, b.num_rows, RUN_TEXTS)):
+        for row, (places, packed) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3))):
+            data = np.frombuffer(unsqueezed(packed.as_py()), np.uint8)
+            found = [window_hashes(data[p["first"] : p["last"] + length], length) for p in places]
+            sizes = [len(x) for x in found]
+            owner = pa.array(np.full(sum(sizes), row))
+            first = np.repeat([p["first"] for p in places], sizes)
+            start = np.concatenate([np.arange(p["first"], p["last"] + 1) for p in places])
+            gram = np.repeat(np.array([p["gram"] for p in places], np.int64), sizes)
+            columns = [batch.column(0).take(owner), batch.column(1).take(owner), pa.array(first.astype(np.int32)), pa.array(start.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(gram), pa.array(np.concatenate(found).view(np.int64))], names=names)
+
+
 def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
     """One sorted run for each part and RUN_TEXTS texts; the bytes left of an anchor travel along."""
     names = ["id", "text_hash", "part", "run", "rank", "first", "last", "place", "shared", "rest", "left"]
