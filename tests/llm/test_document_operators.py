@@ -199,6 +199,12 @@ def test_languages_are_learned_from_labels(spark):
     assert all(found[k].lang == lang for k, _, lang in rows) and found[90].lang == found[91].lang == "und" and found[90].rejected
 
 
+def test_every_labelled_language_is_learned(spark):
+    # Made-up languages.
+    docs = spark.range(660).selectExpr("concat('text ', id) AS text", "concat('l', id % 220) AS lang")
+    assert set(languages.fit(docs)) == {f"l{k}" for k in range(220)}
+
+
 def test_a_long_text_keeps_its_language():
     # Made-up languages: each has its own words.
     chance = random.Random(10)

@@ -14,9 +14,10 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 UNKNOWN = "und"
-#: Bound of the sample that is fitted: languages, texts of each, and characters of a text.
-LANGUAGES = 200
+#: Bound of the sample that is fitted: texts of a language, texts in all, and characters of a
+#: text. With many languages each gets fewer texts, but always one.
 TEXTS = 96
+ALL_TEXTS = 200 * TEXTS
 CHARACTERS = 1500
 LEVEL = 9
 #: A text is rejected if the best result is not at least this share shorter than the second.
@@ -28,15 +29,15 @@ Dictionaries = dict[str, bytes]
 
 
 def fit(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang") -> Dictionaries:
-    """Dictionaries of the most frequent languages, from a seeded sample of their texts.
+    """Dictionaries of all labelled languages, from a seeded sample of their texts.
 
     The sample's size is bounded, so it may come to the driver. Rows without a language or
     a text are left out.
     """
     rows = labelled.select(F.col(lang_column).alias("lang"), F.lower(F.substring(text_column, 1, CHARACTERS)).alias("text")).where("lang is not null and text != ''")
-    common = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).select("lang")
+    each = max(1, min(TEXTS, ALL_TEXTS // max(1, rows.select("lang").distinct().count())))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= TEXTS).join(common, "lang", "left_semi")
+    sample = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= each)
     texts: dict[str, list[str]] = {}
     for row in sample.orderBy("lang", "place").select("lang", "text").collect():
         texts.setdefault(row.lang, []).append(row.text)
