@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import languages, mixing, near_copies, packing, quality_rules, repeats, token_counts, token_files
+from tripflow.llm import collocations, languages, mixing, near_copies, packing, pieces, quality_rules, repeats, token_counts, token_files
 from tripflow.llm.frames import stored
-from tripflow.llm.tokens import default_tokenizer_path
+from tripflow.llm.tokens import default_model_path, default_tokenizer_path
 from tripflow.session import fresh_dir
 
 CONTEXT_TOKENS = 512
+PHRASES_PER_LANGUAGE = 2000
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +74,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     dictionaries = languages.fit(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), languages.identified(F.col("text"), dictionaries).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 best collocations of two or three words in each language."""
+    return collocations.collocations(documents(spark, data_dir), PHRASES_PER_LANGUAGE)
+
+
+def document_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """How many sentencepiece ids each document has, and digests of the ids and of the text they give back."""
+    path = model_path or default_model_path()
+    ids = documents(spark, data_dir).select("doc_id", pieces.encoded(F.col("text"), path).alias("ids"))
+    told = F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256")
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), told, F.sha2(pieces.decoded(F.col("ids"), path), 256).alias("decoded_sha256"))

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from functools import lru_cache
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+MODEL_FILE = "piece_bpe_32k.model"
 #: Chunks that a worker remembers, in each of two generations: up to about 100 MB.
 CACHE_CHUNKS = 300_000
 #: Chunks longer than this are encoded but not remembered.
@@ -34,6 +35,10 @@ def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def default_model_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
+
+
 def cut_chunks(text: str, special: tuple[str, ...] = ()) -> list[str]:
     """Chunks of a text whose tokens, concatenated, are the text's tokens.
 
