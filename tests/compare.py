@@ -19,6 +19,7 @@ TABLES = (
     "trip_messages",
     "nested_rides",
     "api_rides",
+    "documents",
 )
 
 

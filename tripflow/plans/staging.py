@@ -7,7 +7,7 @@ type. For-hire trips are only filtered and cast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.casts import MONEY, parse_time, to_money
@@ -70,12 +70,13 @@ def stage_cab_trips(raw: DataFrame, service: str) -> DataFrame:
     pickup, dropoff = f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime"
     kept = dedupe_cab_trips(raw, pickup)
     if service == "green":
-        trip_type = F.col("trip_type").cast("bigint")
-        ehail_fee = to_money("ehail_fee")
-    else:
-        trip_type = F.lit(1).cast("bigint")
-        ehail_fee = F.lit(0).cast(MONEY)
-    staged = kept.select(
+        return kept.select(*staged_cab_columns(pickup, dropoff, F.col("trip_type"), to_money("ehail_fee")))
+    return kept.select(*staged_cab_columns(pickup, dropoff, F.lit(1), F.lit(0)))
+
+
+def staged_cab_columns(pickup: str, dropoff: str, trip_type: Column, ehail_fee: Column) -> list[Column]:
+    """The staged columns of raw cab rows whose time texts are in ``pickup`` and ``dropoff``."""
+    return [
         trip_key("VendorID", pickup).alias("tripid"),
         F.col("VendorID").cast("bigint").alias("vendorid"),
         F.col("RatecodeID").cast("bigint").alias("ratecodeid"),
@@ -86,15 +87,14 @@ def stage_cab_trips(raw: DataFrame, service: str) -> DataFrame:
         F.col("store_and_fwd_flag"),
         F.col("passenger_count").cast("bigint").alias("passenger_count"),
         to_money("trip_distance").alias("trip_distance"),
-        trip_type.alias("trip_type"),
+        trip_type.cast("bigint").alias("trip_type"),
         *[to_money(c).alias(c) for c in AMOUNTS],
-        ehail_fee.alias("ehail_fee"),
+        ehail_fee.cast(MONEY).alias("ehail_fee"),
         to_money("improvement_surcharge").alias("improvement_surcharge"),
         to_money("total_amount").alias("total_amount"),
         F.coalesce(F.col("payment_type"), F.lit(0)).cast("bigint").alias("payment_type"),
         payment_type_description("payment_type").alias("payment_type_description"),
-    )
-    return staged
+    ]
 
 
 def stage_fhv_trips(raw: DataFrame) -> DataFrame:
