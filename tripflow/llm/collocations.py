@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -131,10 +132,12 @@ class PhraseTrie:
         """Give each state a base at which the places of all its children are free."""
         size = len(self.words)
         self.base = np.zeros(size, np.int32)
-        self.check = np.zeros(2 * size + 4 * len(pairs) + 64, np.int32)
         parents, starts, children = np.unique(pairs[:, 0], return_index=True, return_counts=True)
+        alone = children == 1
+        room = 2 * size + 4 * int(children[~alone].sum()) + 64
+        self.check = np.zeros(room, np.int32)
         draw = np.random.default_rng(0)
-        for k in np.argsort(-children, kind="stable").tolist():
+        for k in (k for k in np.argsort(-children, kind="stable").tolist() if not alone[k]):
             words = pairs[starts[k] : starts[k] + children[k], 1]
             while True:
                 bases = draw.integers(size, len(self.check) - size, 16)
@@ -144,6 +147,9 @@ class PhraseTrie:
                 self.check = np.concatenate((self.check, np.zeros(len(self.check) // 4, np.int32)))
             self.base[parents[k]] = bases[free[0]]
             self.check[bases[free[0]] + words] = parents[k]
+        # States with one child take places of their own behind all others.
+        self.base[parents[alone]] = len(self.check) + np.arange(alone.sum()) - pairs[starts[alone], 1]
+        self.check = np.concatenate((self.check, parents[alone].astype(np.int32), np.zeros(size, np.int32)))
 
     def follow(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Whether each state has a child by the word at the same place."""
@@ -195,7 +201,7 @@ class _Places:
     def add(self, words: list[bytes]) -> None:
         known = self.trie.number
         if self.trie.complete:
-            numbers = (known.get(word, 0) for word in words)
+            numbers = map(known.get, words, repeat(0))
         else:
             first = len(self.trie.words)
             numbers = (0 if word == _MARK else known.get(word) or self.further.setdefault(word, first + len(self.further)) for word in words)
