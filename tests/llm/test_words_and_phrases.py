@@ -38,11 +38,13 @@ def test_scores_are_exact_beyond_64_bits(spark):
 
 def test_a_trie_follows_only_its_phrases():
     chance = random.Random(2)
-    words = [b"w%d" % k for k in range(60)]
-    pairs = {(a, b) for a in words for b in words if chance.random() < (0.9 if a == b"w7" else 0.1)}
-    trie = collocations.PhraseTrie([*words, *(a + b" " + b for a, b in pairs)])
-    follows = [(a, b) for a in words for b in words if trie.follow(*(collocations.np.array([trie.number[w]]) for w in (a, b)))[0]]
-    assert set(follows) == pairs
+    words = [b"w%d" % k for k in range(1200)]
+    pairs = {(a, b) for a in words[::20] for b in words if chance.random() < (0.9 if a == b"w40" else 0.02)}
+    first, second = (collocations.pa.array(x, collocations.pa.string()) for x in zip(*((a.decode(), b.decode()) for a, b in sorted(pairs))))
+    trie = collocations.PhraseTrie(first, second)
+    every = [(a, b) for a in words for b in words if a in trie.number and b in trie.number]
+    a, b = (collocations.np.array([trie.number[w] for w in x]) for x in zip(*every))
+    assert {pair for pair, follows in zip(every, trie.follow(a, b)) if follows} == pairs
 
 
 def plain_runs(words: list[str]) -> list[tuple[int, int, int]]:

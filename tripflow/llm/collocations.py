@@ -3,13 +3,13 @@
 Phrases are counted level by level, as a phrase cannot be more frequent than the phrases in it:
 
 1. Words are counted by language.
-2. For each further length, a trie of the frequent shorter phrases goes to every task. The
-   task turns its texts into word numbers and follows the trie from all places at once, a word
-   further in each step. Only where the phrases without the first and without the last word
+2. For each further length, a trie of the frequent phrases that are a word shorter goes to
+   every task. The task turns its texts into word numbers and follows the trie from all places
+   at once, a word further in each step. Only where the phrases without the first and without the last word
    are both frequent can a new one be; those are counted in the task, and Spark adds the tasks'
    counts up.
 
-A trie is a double array (`PhraseTrie`) and holds a bounded number of phrases, the most
+A trie is made of double arrays (`PhraseTrie`) and holds a bounded number of phrases, the most
 frequent ones. Where a corpus has more, the trie rules nothing out: phrases that it does not know
 are counted too. That sends more rows, but never changes the result.
 """
@@ -18,8 +18,8 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import partial
-from itertools import repeat
+from functools import cached_property, partial
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +33,15 @@ from tripflow.llm.frames import stored
 LEAST = 10
 #: A candidate goes if a longer one has so many percent of its occurrences.
 INSIDE_PERCENT = 50
-#: Phrases in all tries of a broadcast together: about 150 MB in each worker.
-TRIE_PHRASES = 1_000_000
+#: Words or pairs in all tries of a broadcast together: up to about 200 MB in each worker.
+TRIE_PHRASES = 1_500_000
 #: Different words, or places in texts, that a task counts at a time.
-HELD_WORDS = 400_000
-HELD_PLACES = 8_000_000
+HELD_WORDS = 200_000
+HELD_PLACES = 1_000_000
+#: Rows that a task hands to Spark at a time.
+ROWS_OUT = 20_000
+#: Texts of a batch that are held as Python strings at a time.
+TEXTS_IN = 500
 #: Bytes of a text that are cut into words at once.
 BLOCK = 1 << 22
 
@@ -63,7 +67,7 @@ def collocations(docs: DataFrame, top: int, lang_column: str = "lang", text_colu
     words = stored(_sums(texts.mapInArrow(_word_counts, _COUNTS)), "words")
     frequent = [words.where(F.col("times") >= least)]
     for size in (2, 3):
-        tries = docs.sparkSession.sparkContext.broadcast(_tries(frequent, least, trie_phrases))
+        tries = docs.sparkSession.sparkContext.broadcast(_tries(frequent[-1], least, trie_phrases))
         found = texts.mapInArrow(lambda batches, tries=tries, size=size: _phrase_counts(batches, tries.value, size), _COUNTS)
         frequent.append(stored(_sums(found).where(F.col("times") >= least), f"phrases-{size}"))
     sizes = words.groupBy("lang").agg(F.sum("times").alias("n"))
@@ -97,63 +101,90 @@ def _ranked(scored: DataFrame, sizes: DataFrame, top: int) -> DataFrame:
     return best.join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
-def _tries(frequent: list[DataFrame], least: int, bound: int) -> defaultdict[str, PhraseTrie]:
-    """A trie for each language, of the most frequent phrases that fit in."""
-    phrases = frequent[0]
-    for longer in frequent[1:]:
-        phrases = phrases.union(longer)
+def _tries(phrases: DataFrame, least: int, bound: int) -> defaultdict[str, PhraseTrie]:
+    """A trie for each language, of the most frequent words or pairs that fit in."""
     at_least = least
     while phrases.where(F.col("times") >= at_least).count() > bound:
         at_least *= 2
+    parts = [F.substring_index("phrase", " ", 1).alias("first"), F.when(F.contains("phrase", F.lit(" ")), F.substring_index("phrase", " ", -1)).alias("second")]
+    rows = phrases.where(F.col("times") >= at_least).select("lang", *parts).toArrow()
+    tries = {lang: rows.filter(pc.equal(rows["lang"], lang)) for lang in pc.unique(rows["lang"]).to_pylist()}
     complete = at_least == least
-    by_lang = defaultdict(list)
-    for row in phrases.where(F.col("times") >= at_least).select("lang", "phrase").toLocalIterator():
-        by_lang[row.lang].append(row.phrase.encode())
-    return defaultdict(partial(PhraseTrie, [], complete), {lang: PhraseTrie(found, complete) for lang, found in by_lang.items()})
+    none = pa.array([], pa.string())
+    return defaultdict(partial(PhraseTrie, none, none, complete), {lang: PhraseTrie(found["first"].combine_chunks(), found["second"].combine_chunks(), complete) for lang, found in tries.items()})
 
 
-class PhraseTrie:
-    """Phrases as paths of words in a double array.
-
-    The child of state s by word w is at place ``base[s]`` + w, if ``check`` has s there. Words
-    are numbered from 1 and are the states of the first level; state 0 is no phrase. An
-    incomplete trie may lack frequent phrases.
-    """
+class DoubleArray:
+    """The child of state s by symbol c is at place ``base[s]`` + c, if ``check`` has s there. State 0 has none."""
 
-    def __init__(self, phrases: list[bytes], complete: bool = True):
-        self.complete = complete
-        self.words = [b"", *sorted(p for p in phrases if b" " not in p)]
-        self.number = {word: k for k, word in enumerate(self.words) if k}
-        pairs = [p.split(b" ") for p in phrases if b" " in p]
-        pairs = np.array([(self.number[a], self.number[b]) for a, b in pairs if a in self.number and b in self.number], np.int64).reshape(-1, 2)
-        self._place(pairs[np.lexsort(pairs.T[::-1])])
-
-    def _place(self, pairs: np.ndarray) -> None:
-        """Give each state a base at which the places of all its children are free."""
-        size = len(self.words)
-        self.base = np.zeros(size, np.int32)
-        parents, starts, children = np.unique(pairs[:, 0], return_index=True, return_counts=True)
+    def __init__(self, parents: np.ndarray, symbols: np.ndarray, states: int, alphabet: int):
+        """Give each parent a base at which the places of all its children are free."""
+        order = np.lexsort((symbols, parents))
+        symbols = symbols[order]
+        parents, starts, children = np.unique(parents[order], return_index=True, return_counts=True)
         alone = children == 1
-        room = 2 * size + 4 * int(children[~alone].sum()) + 64
-        self.check = np.zeros(room, np.int32)
+        self.base = np.zeros(states, np.int32)
+        self.check = np.zeros(3 * alphabet + int(children[~alone].sum()) * 3 // 2, np.int32)
         draw = np.random.default_rng(0)
         for k in (k for k in np.argsort(-children, kind="stable").tolist() if not alone[k]):
-            words = pairs[starts[k] : starts[k] + children[k], 1]
+            row = symbols[starts[k] : starts[k] + children[k]]
             while True:
-                bases = draw.integers(size, len(self.check) - size, 16)
-                free = np.flatnonzero(~self.check[bases[:, None] + words].any(axis=1))
+                bases = draw.integers(1, len(self.check) - alphabet, 32)
+                free = np.flatnonzero(~self.check[bases[:, None] + row].any(axis=1))
                 if len(free):
                     break
-                self.check = np.concatenate((self.check, np.zeros(len(self.check) // 4, np.int32)))
+                self.check = np.concatenate((self.check, np.zeros(len(self.check) // 8 + alphabet, np.int32)))
             self.base[parents[k]] = bases[free[0]]
-            self.check[bases[free[0]] + words] = parents[k]
+            self.check[bases[free[0]] + row] = parents[k]
         # States with one child take places of their own behind all others.
-        self.base[parents[alone]] = len(self.check) + np.arange(alone.sum()) - pairs[starts[alone], 1]
-        self.check = np.concatenate((self.check, parents[alone].astype(np.int32), np.zeros(size, np.int32)))
+        self.base[parents[alone]] = len(self.check) + np.arange(alone.sum()) - symbols[starts[alone]]
+        self.check = np.concatenate((self.check, parents[alone].astype(np.int32), np.zeros(alphabet, np.int32)))
+
+    def step(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The place of each state's child by the symbol beside it, or 0."""
+        places = self.base[states] + symbols
+        return np.where((self.check[places] == states) & (states > 0), places, 0)
+
+
+class PhraseTrie:
+    """Frequent words, numbered from 1, and which of them frequently follow which.
+
+    A step from word to word goes through two double arrays, by the upper and the lower digits
+    of the second word's number; small alphabets leave few places empty. An incomplete trie may
+    lack frequent phrases.
+    """
+
+    DIGITS = 9
+
+    def __init__(self, first: pa.Array, second: pa.Array, complete: bool = True):
+        self.complete = complete
+        words = pc.unique(pa.concat_arrays([first, second]).drop_null())
+        paired = pc.is_valid(second)
+        a, b = (pc.index_in(x.filter(paired), words).to_numpy(zero_copy_only=False).astype(np.int64) + 1 for x in (first, second))
+        self.words = pa.concat_arrays([pa.array([b""], pa.binary()), words.cast(pa.binary())])
+        upper = len(self.words) // (1 << self.DIGITS) + 1
+        pairs = np.unique(a * upper + (b >> self.DIGITS))
+        self.upper = DoubleArray(pairs // upper, pairs % upper, len(self.words), upper)
+        middle = self.upper.step(a, b >> self.DIGITS)
+        self.lower = DoubleArray(middle, b & ((1 << self.DIGITS) - 1), len(self.upper.check), 1 << self.DIGITS)
+
+    @cached_property
+    def number(self) -> dict[bytes, int]:
+        """Made in each worker, as it takes more room than the words."""
+        return dict(zip(self.words[1:].to_pylist(), count(1)))
 
     def follow(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Whether each state has a child by the word at the same place."""
-        return self.check[self.base[states] + words] == states
+        """Whether each word is frequently followed by the one at the same place."""
+        return self.lower.step(self.upper.step(states, words >> self.DIGITS), words & ((1 << self.DIGITS) - 1)) > 0
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
+    """Language and text of each row."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_IN):
+            part = batch.slice(at, TEXTS_IN)
+            yield from zip(part.column(0).to_pylist(), part.column(1).to_pylist())
+    pa.default_memory_pool().release_unused()
 
 
 def _words_of(text: str) -> Iterator[list[bytes]]:
@@ -166,9 +197,10 @@ def _words_of(text: str) -> Iterator[list[bytes]]:
         at = end
 
 
-def _rows(lang: str, phrases: pa.Array, times) -> pa.RecordBatch:
+def _rows(lang: str, phrases: pa.Array, times) -> Iterator[pa.RecordBatch]:
     columns = [pa.array([lang], pa.string()).take(pa.array(np.zeros(len(phrases), np.int32))), phrases.cast(pa.string()), pa.array(times, pa.int64())]
-    return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "times"])
+    rows = pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "times"])
+    yield from (rows.slice(at, ROWS_OUT) for at in range(0, len(phrases), ROWS_OUT))
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,17 +209,14 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted() -> Iterator[pa.RecordBatch]:
         for lang, counts in held.items():
             del counts[_MARK]
-            yield _rows(lang, pa.array(counts.keys(), pa.binary()), list(counts.values()))
+            yield from _rows(lang, pa.array(counts.keys(), pa.binary()), list(counts.values()))
         held.clear()
 
-    for batch in batches:
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            for words in _words_of(text):
-                held[lang].update(words)
-                if len(held[lang]) > HELD_WORDS:
-                    yield from counted()
-        if sum(map(len, held.values())) > HELD_WORDS:
-            yield from counted()
+    for lang, text in _texts(batches):
+        for words in _words_of(text):
+            held[lang].update(words)
+            if sum(map(len, held.values())) > HELD_WORDS:
+                yield from counted()
     yield from counted()
 
 
@@ -226,22 +255,23 @@ class _Places:
         for k in range(size):  # three numbers of 21 bits at most
             code = (code << 21) | numbers[place + k]
         code, times = np.unique(code, return_counts=True)
-        words = pa.array([*trie.words, *self.further], pa.binary())
+        words = pa.concat_arrays([trie.words, pa.array(self.further, pa.binary())])
         parts = [words.take(pa.array((code >> (21 * k)) & ((1 << 21) - 1))) for k in reversed(range(size))]
         return pc.binary_join_element_wise(*parts, b" "), times
 
 
 def _phrase_counts(batches: Iterator[pa.RecordBatch], tries: defaultdict[str, PhraseTrie], size: int) -> Iterator[pa.RecordBatch]:
     held: dict[str, _Places] = {}
-    for batch in batches:
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            places = held.get(lang) or held.setdefault(lang, _Places(tries[lang]))
-            for words in _words_of(text):
-                places.add(words)
-            places.end_text()
-            if len(places.further) > HELD_WORDS or sum(p.size for p in held.values()) > HELD_PLACES:
-                yield from (_rows(name, *held.pop(name).counted(size)) for name in list(held))
-    yield from (_rows(name, *places.counted(size)) for name, places in held.items())
+    for lang, text in _texts(batches):
+        places = held.get(lang) or held.setdefault(lang, _Places(tries[lang]))
+        for words in _words_of(text):
+            places.add(words)
+        places.end_text()
+        if len(places.further) > HELD_WORDS or sum(p.size for p in held.values()) > HELD_PLACES:
+            for name in list(held):
+                yield from _rows(name, *held.pop(name).counted(size))
+    for name, places in held.items():
+        yield from _rows(name, *places.counted(size))
 
 
 COLLOCATIONS_SQL = r"""
