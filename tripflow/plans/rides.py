@@ -228,17 +228,14 @@ def incremental_cursor_load(
     initial_value: str = "2023-06-01 00:00:00",
     target: str | None = None,
 ) -> DataFrame:
-    """Load API fetch runs in order, each only past the stored cursor."""
+    """Load all API fetch runs, each only past the cursor that the runs before it leave."""
     root = target or fresh_dir(spark, "api_rides_incremental")
     rides = api_rides_landed(RawTables(spark, data_dir).read(API_RIDES))
     data_columns = [c for c in rides.columns if c not in ("_cursor", "fetched_at")]
     load = CursorLoad(f"{root}/rides", f"{root}/_cursor_state", "_cursor", data_columns, initial_value)
-    # One value per fetch run (a run every few days), loaded in order as the cursor requires.
-    runs = [r.fetched_at for r in rides.select("fetched_at").distinct().orderBy("fetched_at").collect()]
-    for run in runs:
-        load.run(spark, rides.where(F.col("fetched_at") == F.lit(run)))
+    load.run_backlog(spark, rides, "fetched_at")
     if not path_exists(spark, load.target):  # no ride is newer than the initial value
-        return rides.select(*data_columns).limit(0)
+        return rides.drop("_cursor").limit(0)
     return spark.read.parquet(load.target).drop("_cursor")
 
 

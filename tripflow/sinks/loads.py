@@ -13,9 +13,9 @@ import uuid
 from dataclasses import dataclass
 from typing import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tripflow.operators.ordered import with_neighbors
 from tripflow.operators.relational import first_per_key
@@ -151,6 +151,38 @@ class CursorLoad:
             ).write.mode("append").parquet(self.state)
         return n
 
+    def run_backlog(self, spark: SparkSession, rows: DataFrame, run: str) -> int:
+        """Load many runs in one pass, with the same result as one after another in order of ``run``.
+
+        The cursor before a run is the greatest of the stored one and of all earlier runs' rows.
+        A row that is served again never lies beyond the cursor, so it can only be loaded in
+        the first run that serves it. The state table gets a row for each run.
+        """
+        last = self.last(spark)
+        timed = rows.where(F.col(self.cursor).isNotNull())
+        tops = timed.groupBy(run).agg(F.max(self.cursor).alias("_top"))
+        start = last.select(F.lit(None).cast(rows.schema[run].dataType).alias(run), F.col("_last").alias("_top"))
+        # One row for each run and one for the stored cursor, which comes first.
+        earlier = Window.orderBy(F.col(run).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+        cursors = tops.unionByName(start).withColumn("_before", F.max("_top").over(earlier)).where(F.col(run).isNotNull())
+        served = timed.groupBy(*self.data_columns, self.cursor).agg(F.min(run).alias(run))
+        fresh = served.join(F.broadcast(cursors), run).where(F.col(self.cursor) >= F.col("_before")).select(*rows.columns)
+        target = read_if_exists(spark, self.target)
+        if target is not None:
+            at_last = target.join(F.broadcast(last), F.col(self.cursor) == F.col("_last")).select(*self.data_columns)
+            fresh = fresh.join(at_last, null_safe_match(fresh, at_last, self.data_columns), "left_anti")
+        staging = f"{self.target}_staging/{uuid.uuid4().hex}"
+        fresh.write.parquet(staging)
+        states = cursors.select(F.greatest("_before", "_top").alias("last_value"), F.current_timestamp().alias("updated_at")).persist()
+        states.count()  # before the target changes, from which the stored cursor is read
+        loaded = spark.read.schema(fresh.schema).parquet(staging)
+        n = loaded.count()
+        if n:
+            loaded.write.mode("append").parquet(self.target)
+            states.write.mode("append").parquet(self.state)
+        states.unpersist()
+        return n
+
 
 # --- merge by key ----------------------------------------------------------
 
@@ -280,7 +312,7 @@ def merge_by_key(
         return latest_per_key(both, key, version, tiebreak)
 
     rewrite_touched_partitions(spark, target, incoming, key_bucket(key, buckets), combine)
-    return read_sink(spark, target)
+    return read_sink(spark, target, incoming.schema)
 
 
 def upsert_by_key(spark: SparkSession, target: str, incoming: DataFrame, keys: Sequence[str], partition: Column) -> None:
@@ -361,7 +393,8 @@ def append_snapshot(
 
     rewrite_touched_partitions(spark, f"{target}_rows", rows, bucket, with_earlier)
     rewrite_touched_partitions(spark, target, rows, bucket, versions)
-    return read_sink(spark, target)
+    bounds = [StructField(name, rows.schema[ts].dataType) for name in ("valid_from", "valid_to")]
+    return read_sink(spark, target, StructType([rows.schema[key], *bounds, *(rows.schema[c] for c in tracked)]))
 
 
 # --- schema evolution ------------------------------------------------------
