@@ -8,13 +8,15 @@ asked for; exact ones keep one count per distinct value and group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.casts import MONEY, whole_seconds_between
 from tripflow.functions.expressions import growth_percent, month_start, quarter_label
 from tripflow.operators.relational import bounded_broadcast, top_n_per_group
-from tripflow.plans.core import DIM_FHV_TRIPS_SQL, FACT_TRIPS_SQL, dim_fhv_trips_plan, fact_trips_plan
+from tripflow.plans.core import DIM_FHV_TRIPS_SQL, FACT_TRIPS_SQL, build_dim_zones, dim_fhv_trips_plan, fact_trips_plan
 from tripflow.plans.staging import STG_FHV_TRIPS_SQL, stage_fhv_trips
 from tripflow.sinks.tables import as_table, qualified
 from tripflow.sources.tables import RawTables
@@ -527,6 +529,21 @@ def zone_pair_monthly_flows(spark: SparkSession, data_dir: str, k: int = 10) ->
     return zone_pair_monthly_flows_of(fact_trips_plan(RawTables(spark, data_dir)), k)
 
 
+AIRPORT_ZONES = ("Airports", "Airfield")
+
+
+def airport_trip_share(spark: SparkSession, data_dir: str, airport_zones: Sequence[str] = AIRPORT_ZONES) -> DataFrame:
+    """Monthly share of each cab service's trips that start or end in one of the given service zones."""
+    tables = RawTables(spark, data_dir)
+    # One row holds the ids of all airports, a few at most.
+    airports = build_dim_zones(tables.zones()).where(F.col("service_zone").isin(*airport_zones)).agg(F.collect_set(F.col("locationid").cast("bigint")).alias("airports"))
+    trips = fact_trips_plan(tables).join(F.broadcast(airports))
+    at_airport = F.array_contains("airports", F.col("pickup_locationid")) | F.array_contains("airports", F.col("dropoff_locationid"))
+    months = trips.groupBy("service_type", F.year("pickup_datetime").alias("year"), F.month("pickup_datetime").alias("month"))
+    counts = months.agg(F.count("*").alias("trips"), F.count_if(at_airport).alias("airport_trips"))
+    return counts.withColumn("airport_share", F.col("airport_trips") / F.col("trips"))
+
+
 # --- reference SQL (DuckDB) over the raw tables, used to test the plans ----
 
 MONTHLY_ZONE_REVENUE_SQL = f"""
@@ -725,3 +742,10 @@ FROM ({STG_FHV_TRIPS_SQL}) AS f
 WHERE pickup_datetime IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+AIRPORT_TRIP_SHARE_SQL = f"""
+WITH airports AS (SELECT locationid FROM zones WHERE service_zone IN ('Airports', 'Airfield'))
+SELECT service_type, CAST(year(pickup_datetime) AS INTEGER) AS year, CAST(month(pickup_datetime) AS INTEGER) AS month, count(*) AS trips,
+       count(*) FILTER (WHERE pickup_locationid IN (FROM airports) OR dropoff_locationid IN (FROM airports)) AS airport_trips, airport_trips / trips AS airport_share
+FROM ({FACT_TRIPS_SQL}) GROUP BY ALL
+"""
