@@ -7,10 +7,11 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripflow.llm import chat, languages, mixing, near_copies, packing, phrases, quality_rules, repeats, token_counts, token_files
+from tripflow.llm import chat, languages, mixing, near_copies, packing, phrases, quality_rules, repeats, shingles, token_counts, token_files
 from tripflow.llm.runs import common_prefix, front_coded, merge_runs
 from tripflow.llm.tokens import ChunkEncoder
 
@@ -226,3 +227,11 @@ def test_checksums_of_pieces_cover_the_ids(odd_docs, tokenizer_path):
     whole = ChunkEncoder(tokenizer_path).encode_whole
     crcs = Counter(zlib.crc32(whole(text) + bytes(4)) for _, text in texts(odd_docs))
     assert Counter(r.ids_crc32 for r in packing.packed(odd_docs, tokenizer_path).collect()) == crcs
+
+
+def test_word_hashes_do_not_depend_on_blocks():
+    long_word = b"Ab" * 100_000
+    hashes = shingles.word_hashes(b"  one " + long_word + b"\n" + b"two one " * 40_000 + long_word.lower())
+    assert len(hashes) == 80_003
+    assert hashes[1] == hashes[-1] and len(np.unique(hashes)) == 3
+    assert (shingles.word_hashes(b"ONE two") == hashes[[0, 2]]).all()

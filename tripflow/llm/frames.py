@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -11,6 +11,15 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from tripflow.session import fresh_dir
 
 
+#: Bytes of rows that a Python worker gets at once. Rows alone are no bound, as texts may be long.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Keep small what a Python worker of this session holds at a time."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a frame below the shared folder and read it back: lineage ends here."""
     path = fresh_dir(df.sparkSession, name)
@@ -41,6 +50,7 @@ def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     Rows are told apart by id and text together, so an id that occurs with several texts,
     or a NULL id, does no harm.
     """
+    bound_batches(docs.sparkSession)
     text = F.coalesce(docs[text_column], F.lit(""))
     return docs.select(docs[id_column].alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
 

@@ -7,12 +7,17 @@ result names its language. A narrow lead over the second rejects the text. Case
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
+from tripflow.llm.frames import bound_batches
+
 UNKNOWN = "und"
 #: Bound of the sample that is fitted: texts of a language, texts in all, and characters of a
 #: text. With many languages each gets fewer texts, but always one.
@@ -34,6 +39,7 @@ def fit(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang
     The sample's size is bounded, so it may come to the driver. Rows without a language or
     a text are left out.
     """
+    bound_batches(labelled.sparkSession)
     rows = labelled.select(F.col(lang_column).alias("lang"), F.lower(F.substring(text_column, 1, CHARACTERS)).alias("text")).where("lang is not null and text != ''")
     each = max(1, min(TEXTS, ALL_TEXTS // max(1, rows.select("lang").distinct().count())))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
@@ -53,15 +59,14 @@ def identified(text: Column, dictionaries: Dictionaries, margin: float = MARGIN)
     kind = StructType([StructField("lang", StringType()), StructField("score", DoubleType()), StructField("rejected", BooleanType())])
 
     @pandas_udf(kind)
-    def identify(texts):
-        import pandas as pd
-
-        packers = compressors(dictionaries)
-        rows = []
-        for value in texts:
-            lang, score = best_language(value, packers)
-            rows.append((lang, score, lang == UNKNOWN or score < margin))
-        return pd.DataFrame(rows, columns=["lang", "score", "rejected"])
+    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        packers = compressors(dictionaries)  # once for each task
+        for texts in batches:
+            rows = []
+            for value in texts:
+                lang, score = best_language(value, packers)
+                rows.append((lang, score, lang == UNKNOWN or score < margin))
+            yield pd.DataFrame(rows, columns=["lang", "score", "rejected"])
 
     return identify(text)
 
