@@ -31,8 +31,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that occur elsewhere too."""
-    cut = repeats.cut_repeats(docs)
-    text = repeats.readable(F.col(f"{cut.columns[-1]}.kept"))
+    cut = repeats.cut_repeats(docs, whole_characters=True)
+    text = F.col(f"{cut.columns[-1]}.kept").cast("string")
     return cut.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 

@@ -235,3 +235,11 @@ def test_word_hashes_do_not_depend_on_blocks():
     assert len(hashes) == 80_003
     assert hashes[1] == hashes[-1] and len(np.unique(hashes)) == 3
     assert (shingles.word_hashes(b"ONE two") == hashes[[0, 2]]).all()
+
+
+def test_cuts_through_characters_leave_text(spark):
+    # Both texts share all bytes but the first of their first character: 0xC3 and 0xC4.
+    shared = "\u00e9" + "".join(chr(97 + k * k % 26) for k in range(500))
+    docs = spark.createDataFrame([(1, "one " + shared), (2, "two " + "\u0129" + shared[1:])], "doc_id long, text string")
+    rows = repeats.cut_repeats(docs, whole_characters=True).selectExpr("doc_id", "cast(cut.kept as string) AS text").collect()
+    assert {r.doc_id: r.text for r in rows} == {1: "one ", 2: "two "}

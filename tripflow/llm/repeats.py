@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from tripflow.llm.anchors import _mixed, anchor_runs, gram_hashes
 from tripflow.llm.frames import free_name, keyed_texts, same_text, shuffle_partitions, squeezed, stored, unsqueezed, with_fields
@@ -109,9 +109,14 @@ def _counted_spans(stretches: DataFrame, length: int) -> DataFrame:
     return found.agg(F.min("start").alias("start"), (F.max("start") + length).alias("end")).drop("first")
 
 
-def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH) -> DataFrame:
+def cut_repeats(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH, whole_characters: bool = False
+) -> DataFrame:
     """``docs`` with a column ``cut``: the bytes kept, and how many bytes and runs were removed.
 
+    With ``whole_characters``, what is left of characters that a cut went through goes as well,
+    so that the bytes kept are text.
+
     All columns of ``docs`` but the text come back. A column of that name already there
     stays, and the new one gets underscores before its name.
     """
@@ -121,29 +126,29 @@ def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     rest = [c for c in docs.columns if c != text_column]
     wide = docs.select(*rest, F.xxhash64(text).alias(key), squeezed(text).alias(packed))
     joined = wide.join(spans, wide[id_column].eqNullSafe(spans["id"]) & (wide[key] == spans["text_hash"]), "left")
-    return joined.select(*(wide[c] for c in rest), _without(wide[packed], spans["spans"]).alias(cut))
+    return joined.select(*(wide[c] for c in rest), _without(whole_characters)(wide[packed], spans["spans"]).alias(cut))
 
 
-@pandas_udf(StructType([StructField("kept", BinaryType()), StructField("n_removed", LongType()), StructField("n_spans", LongType())]))
-def _without(packed, spans):
-    import pandas as pd
+def _without(whole_characters: bool):
+    """A function of packed texts and their spans: what is left without the spans."""
 
-    rows = []
-    for data, found in zip(packed, spans):
-        text, at, kept, removed = unsqueezed(data), 0, [], 0
-        merged = merged_spans([(s["start"], s["end"]) for s in found] if found is not None else [])
-        for start, end in merged:
-            kept.append(text[at:start])
-            removed += end - start
-            at = end
-        rows.append((b"".join([*kept, text[at:]]), removed, len(merged)))
-    return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
+    @pandas_udf(StructType([StructField("kept", BinaryType()), StructField("n_removed", LongType()), StructField("n_spans", LongType())]))
+    def without(packed, spans):
+        import pandas as pd
 
+        rows = []
+        for data, found in zip(packed, spans):
+            text, at, parts, removed = unsqueezed(data), 0, [], 0
+            merged = merged_spans([(s["start"], s["end"]) for s in found] if found is not None else [])
+            for start, end in merged:
+                parts.append(text[at:start])
+                removed += end - start
+                at = end
+            kept = b"".join([*parts, text[at:]])
+            rows.append((kept.decode(errors="ignore").encode() if whole_characters else kept, removed, len(merged)))
+        return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
-@pandas_udf(StringType())
-def readable(kept):
-    """Bytes as text, without characters that a cut went through."""
-    return kept.map(lambda data: data.decode(errors="ignore"))
+    return without
 
 
 def merged_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
