@@ -15,7 +15,7 @@ from tripflow.operators.quality import DataTestError
 from tripflow.plans.analytics import fhv_trips_for_bases
 from tripflow.plans.checks import staging_quality_suite
 from tripflow.plans.core import fact_trips
-from tripflow.plans.ingest import backfill_months, fhv_day_partitioned_table, trips_for_bases_in_days
+from tripflow.plans.ingest import backfill_months, cab_year_backfill, fhv_day_partitioned_table, trips_for_bases_in_days
 from tripflow.plans.marts import monthly_zone_revenue
 from tripflow.plans.rides import mask_text, merge_children
 from tripflow.sinks.files import read_dataset, write_dataset
@@ -169,3 +169,11 @@ def test_retried_batch_only_adds_rows_not_written_before(spark):
     batch = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "msg_offset long, v string")
     written = spark.createDataFrame([(1,), (3,)], "msg_offset long")
     assert [tuple(r) for r in unwritten_rows(batch, written, "msg_offset").collect()] == [(2, "b")]
+
+
+def test_a_year_of_backfills_leaves_other_years(spark, any_dir, tmp_path):
+    first = sorted(map(tuple, cab_year_backfill(spark, any_dir, 2020, str(tmp_path)).collect()), key=repr)
+    cab_year_backfill(spark, any_dir, 2019, str(tmp_path))
+    kept = sum(spark.read.parquet(f"{tmp_path}/{service}").where("year = 2020").count() for service in ("yellow", "green"))
+    assert kept == len(first) > 0
+    assert sorted(map(tuple, cab_year_backfill(spark, any_dir, 2020, str(tmp_path)).collect()), key=repr) == first
