@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import subprocess
 import sys
 
@@ -15,7 +16,7 @@ from tripflow.operators.quality import DataTestError
 from tripflow.plans.analytics import fhv_trips_for_bases
 from tripflow.plans.checks import staging_quality_suite
 from tripflow.plans.core import fact_trips
-from tripflow.plans.ingest import backfill_months, cab_year_backfill, fhv_day_partitioned_table, trips_for_bases_in_days
+from tripflow.plans.ingest import backfill_months, cab_year_backfill, fhv_day_partitioned_table, gunzip_csv_files, trips_for_bases_in_days
 from tripflow.plans.marts import monthly_zone_revenue
 from tripflow.plans.rides import mask_text, merge_children
 from tripflow.sinks.files import read_dataset, write_dataset
@@ -177,3 +178,14 @@ def test_a_year_of_backfills_leaves_other_years(spark, any_dir, tmp_path):
     kept = sum(spark.read.parquet(f"{tmp_path}/{service}").where("year = 2020").count() for service in ("yellow", "green"))
     assert kept == len(first) > 0
     assert sorted(map(tuple, cab_year_backfill(spark, any_dir, 2020, str(tmp_path)).collect()), key=repr) == first
+
+
+def test_each_compressed_file_gives_one_plain_file(spark, tmp_path):
+    names = ["a_2020-01.csv.gz", "b_2020-02.csv.gz"]
+    for name in names:
+        with gzip.open(tmp_path / name, "wt") as file:
+            file.write("x,y\n" + ("1, two\n" if name[0] == "a" else ""))
+    for _ in range(2):  # a second run replaces the files of the first
+        plain = gunzip_csv_files(spark, [str(tmp_path / name) for name in names], str(tmp_path / "plain"), ["x", "y"])
+    assert [open(path).read() for path in plain] == ["x,y\n1, two\n", "x,y\n"]
+    assert sorted(p.name for p in (tmp_path / "plain").glob("[ab]*")) == ["a_2020-01.csv", "b_2020-02.csv"]
