@@ -22,6 +22,7 @@ from tripflow.plans.rides import mask_text, merge_children
 from tripflow.sinks.files import read_dataset, write_dataset
 from tripflow.sinks import loads
 from tripflow.sinks.loads import append_snapshot, read_sink, upsert_by_key
+from tripflow.sinks.tables import as_table
 from tripflow.streaming.decode import decode_probe
 from tripflow.streaming.jobs import stream_trip_sessions, unwritten_rows
 
@@ -132,6 +133,12 @@ def test_a_table_can_be_written_again_by_another_session(tmp_path):
         subprocess.run([sys.executable, "-c", SESSION, str(tmp_path / "warehouse")], check=True, timeout=120, cwd=str(tmp_path), env=_environment())
 
 
+def test_a_table_version_outlives_its_replacement(spark):
+    first = as_table(spark.range(3).toDF("id"), "replaced_numbers")
+    second = as_table(spark.range(5).toDF("id"), "replaced_numbers")
+    assert (first.count(), second.count(), spark.table("replaced_numbers").count()) == (3, 5, 5)
+
+
 def _environment() -> dict[str, str]:
     import os
     import pathlib
