@@ -16,7 +16,7 @@ from tripflow.operators.quality import DataTestError
 from tripflow.plans.analytics import fhv_trips_for_bases
 from tripflow.plans.checks import staging_quality_suite
 from tripflow.plans.core import fact_trips
-from tripflow.plans.ingest import backfill_months, cab_year_backfill, fhv_day_partitioned_table, gunzip_csv_files, trips_for_bases_in_days
+from tripflow.plans.ingest import backfill_months, cab_year_backfill, fhv_day_partitioned_table, gunzip_csv_files, trips_for_bases_in_days, write_day_partitioned
 from tripflow.plans.marts import monthly_zone_revenue
 from tripflow.plans.rides import mask_text, merge_children
 from tripflow.sinks.files import read_dataset, write_dataset
@@ -139,6 +139,12 @@ def test_a_table_version_outlives_its_replacement(spark):
     assert (first.count(), second.count(), spark.table("replaced_numbers").count()) == (3, 5, 5)
 
 
+def test_a_day_table_outlives_its_replacement(spark):
+    trips = [spark.createDataFrame([(k, "2024-05-01 10:00:00") for k in range(n)], "VendorID int, tpep_dropoff_datetime string") for n in (3, 5)]
+    first, second = (write_day_partitioned(df, "replaced_days") for df in trips)
+    assert (first.count(), second.count(), spark.table("replaced_days").count()) == (3, 5, 5)
+
+
 def _environment() -> dict[str, str]:
     import os
     import pathlib
