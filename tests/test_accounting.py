@@ -12,6 +12,8 @@ def test_every_raw_row_has_one_outcome(spark, any_dir, tmp_path):
     outcomes = accounting.trip_row_accounting(spark, any_dir, str(tmp_path))
     assert_same_rows(outcomes, accounting.TRIP_ROW_ACCOUNTING_SQL, any_dir)
     set_aside = spark.read.parquet(f"{tmp_path}/quarantine").agg(F.sum("copies")).first()[0]
+    # Reading the sums does not judge the raw rows again.
+    assert not [f for f in outcomes.inputFiles() if f.startswith(f"file://{any_dir}")]
     assert set_aside == outcomes.where("outcome != 'modelled'").agg(F.sum("trips")).first()[0]
 
 
