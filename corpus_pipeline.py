@@ -13,6 +13,10 @@ from tripflow.llm import languages, mixing, near_copies, packing, repeats
 from tripflow.llm.frames import free_name, stored
 from tripflow.llm.tokens import default_tokenizer_path
 
+#: Passages of so many bytes that occur elsewhere too are cut: some 35 words, so that one of over
+#: 50 words is found even where its words are short.
+PASSAGE_BYTES = 200
+
 #: Sources weigh as their words to this power, which lifts small ones a little.
 SOURCE_POWER = 0.8
 
@@ -31,7 +35,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that occur elsewhere too."""
-    cut = repeats.cut_repeats(docs, whole_characters=True)
+    cut = repeats.cut_repeats(docs, length=PASSAGE_BYTES, whole_characters=True)
     text = F.col(f"{cut.columns[-1]}.kept").cast("string")
     return cut.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tripflow.llm import chat, languages, mixing, near_copies, packing, phrases, quality_rules, repeats, shingles, token_counts, token_files
 from tripflow.llm.runs import common_prefix, front_coded, merge_runs
 from tripflow.llm.tokens import ChunkEncoder
@@ -243,3 +244,14 @@ def test_cuts_through_characters_leave_text(spark):
     docs = spark.createDataFrame([(1, "one " + shared), (2, "two " + "\u0129" + shared[1:])], "doc_id long, text string")
     rows = repeats.cut_repeats(docs, whole_characters=True).selectExpr("doc_id", "cast(cut.kept as string) AS text").collect()
     assert {r.doc_id: r.text for r in rows} == {1: "one ", 2: "two "}
+
+
+def test_the_pipeline_cuts_a_passage_of_just_over_fifty_words(spark):
+    # Made-up words; the passage of 51 has 305 bytes, and nothing else occurs twice.
+    passage, *own = (" ".join(f"{k:04d}{kind}" for k in range(n)) for kind, n in (("p", 51), ("a", 80), ("b", 80), ("c", 80)))
+    # The texts differ next to the passage, but for the spaces around it.
+    texts = [f"{own[0]} {passage} {own[0][::-1]}", f"{own[1]} {passage} {own[1][::-1]}", own[2]]
+    docs = spark.createDataFrame([(k, text, len(text)) for k, text in enumerate(texts)], "doc_id long, text string, n_chars long")
+    left = {r.doc_id: r for r in corpus_pipeline.unrepeated_text(spark, docs, "").collect()}
+    assert [left[k].text for k in range(3)] == [own[0] + own[0][::-1], own[1] + own[1][::-1], own[2]]
+    assert all(r.n_chars == len(r.text) for r in left.values())
