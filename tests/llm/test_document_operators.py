@@ -92,6 +92,35 @@ def test_many_texts_around_one_passage_do_not_meet_in_one_part(spark, monkeypatc
         assert bytes(row.cut.kept).decode() == "".join(c for i, c in enumerate(text) if i not in covered)
 
 
+def test_crowded_passages_do_not_make_a_row_for_each_window(spark, monkeypatch):
+    # Made-up texts: parts of one passage, with other text around them, and some texts twice.
+    chance, length, made = random.Random(9), 130, []
+    passage = " ".join(chance.choices(["alpha", "of", "the", "x"], k=90))
+    data = {k: f"{chance.random()}{chance.random()} {passage[chance.randint(0, 60):]} {chance.random()}{chance.random()}" for k in range(300)}
+    data |= {300 + k: data[k] for k in range(20)}
+    store = repeats.stored
+
+    def counted(df, name):
+        made.append(store(df, name))
+        return made[-1]
+
+    monkeypatch.setattr(repeats, "stored", counted)
+    monkeypatch.setattr(repeats, "CROWD", 8)
+    windows = Counter(t[i : i + length] for t in data.values() for i in range(len(t) - length + 1))
+    docs = spark.createDataFrame([*data.items(), *[(400, data[0])] * 9], "doc_id long, text string")
+    for row in repeats.cut_repeats(docs, length=length).where("doc_id < 400").collect():
+        text = data[row.doc_id]
+        covered = {i + k for i in range(len(text) - length + 1) if windows[text[i : i + length]] > 1 for k in range(length)}
+        assert bytes(row.cut.kept).decode() == "".join(c for i, c in enumerate(text) if i not in covered)
+    rows = [df.count() for df in made]
+    assert max(rows) < 2 * rows[0], rows
+
+
+def test_windows_that_differ_on_both_sides_are_no_repeats():
+    found = repeats.repeated_windows(np.array([0, 0]), [b"\x01", b"\x00"], np.array([0, 0]), 10)
+    assert not found.any()
+
+
 def test_token_files_read_back_in_order(spark, odd_docs, tokenizer_path, tmp_path):
     token_files.write_token_files(odd_docs, str(tmp_path / "ids"), tokenizer_path)
     rows = sorted(token_files.read_token_files(spark, str(tmp_path / "ids")).collect(), key=lambda r: r.start)
